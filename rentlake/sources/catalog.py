@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rentlake.plans.gold import sql_ident, sql_string
 
@@ -42,13 +43,25 @@ def register_table(
     comment: str | None = None,
     properties: Mapping[str, str] | None = None,
     fmt: str = "parquet",
+    schema: StructType | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> None:
-    """Point catalog table ``name`` (``db.table``) at files in ``location``, with labels."""
+    """Point catalog table ``name`` (``db.table``) at files in ``location``, with labels.
+
+    Give ``schema`` (and e.g. ``recursiveFileLookup``) for a folder whose files
+    sit in sub-folders or that may still be empty.
+    """
     db = name.split(".")[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_ident(db)}")
     spark.sql(f"DROP TABLE IF EXISTS {sql_ident(name)}")
     spark.sql(f"DROP VIEW IF EXISTS {sql_ident(name)}")
-    sql = f"CREATE TABLE {sql_ident(name)} USING {fmt} LOCATION {sql_string(location)}"
+    cols = ""
+    if schema is not None:
+        cols = " (" + ", ".join(f"{sql_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields) + ")"
+    sql = f"CREATE TABLE {sql_ident(name)}{cols} USING {fmt}"
+    if options:
+        sql += " OPTIONS (" + ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in options.items()) + ")"
+    sql += f" LOCATION {sql_string(location)}"
     if comment:
         sql += f" COMMENT {sql_string(comment)}"
     if properties:
