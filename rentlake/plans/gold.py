@@ -117,12 +117,20 @@ def publish(spark: SparkSession, vocab: Vocabulary, slices: Slices, postings: st
     The inputs must be catalog tables or views (a stored view cannot read a
     temporary one). Returns the names of the published views.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_ident(database)}")
     fact = f"{database}.fact_postings"
-    spark.sql(f"CREATE OR REPLACE VIEW {sql_ident(fact)} AS {fact_postings_sql(vocab, postings, additional_bridge, other_bridge, calendar)}")
-    names = [fact]
+    views = {fact: fact_postings_sql(vocab, postings, additional_bridge, other_bridge, calendar)}
     for location, suffix in slices.entries:
-        view = f"{database}.fact_postings_{suffix}"
-        spark.sql(f"CREATE OR REPLACE VIEW {sql_ident(view)} AS {slice_sql(fact, location)}")
-        names.append(view)
-    return names
+        views[f"{database}.fact_postings_{suffix}"] = slice_sql(fact, location)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_ident(database)}")
+    for name, text in views.items():
+        # A view stores its text and is resolved on every read, so it only needs
+        # replacing when its definition changes, not when its tables are rebuilt.
+        if _published.get((spark.sparkContext.applicationId, name)) == text and spark.catalog.tableExists(name):
+            continue
+        spark.sql(f"CREATE OR REPLACE VIEW {sql_ident(name)} AS {text}")
+        _published[(spark.sparkContext.applicationId, name)] = text
+    return list(views)
+
+
+# Definitions published in this process, by application and view name.
+_published: dict[tuple[str, str], str] = {}

@@ -19,7 +19,8 @@ from rentlake.operators import changes, latest_per_key, pivot_flags, quality_rep
 from rentlake.plans import gold, silver
 from rentlake.plans.schema import SILVER_PAYLOAD, STANDARD_COLUMNS, TAG_SOURCE, TYPED_COLUMNS
 from rentlake.plans.vocabulary import Slices, Vocabulary
-from rentlake.sources.catalog import read_table, register_table, save_table
+from rentlake.sources.catalog import new_location, read_table, register_table, save_table
+from rentlake.sources.sizing import TARGET_FILE_BYTES, write_sized
 from rentlake.sources.rescue import rescue
 
 # Calendar of the published fact view, both ends included.
@@ -309,3 +310,31 @@ def register_current(spark: SparkSession, location: str) -> None:
     """Point ``silver.postings`` at a stored state folder."""
     register_table(spark, "silver.postings", location, "Current listings, one row per id (SCD type 1).", SILVER_LABELS)
 
+
+
+# ---------------------------------------------------------------- upkeep and other inputs
+
+
+def write_sized_bronze(spark: SparkSession, tables: str) -> DataFrame:
+    """Rewrite the raw records as few, evenly sized files in a new location and read them back."""
+    raw = read_table(spark, tables, "raw_postings")
+    target = new_location(spark, "bronze/postings_sized")
+    write_sized(raw, target, TARGET_FILE_BYTES)
+    return spark.read.parquet(target)
+
+
+def fact_from_records(spark: SparkSession, records: DataFrame, order: list[str], vocab: Vocabulary, calendar_bounds: tuple[str, str]) -> DataFrame:
+    """The fact view from any raw listing records: clean, keep the latest per id, bridge, pivot, join the calendar.
+
+    ``records`` has the 20 standard columns, ``ingest_datetime`` and the
+    ``order`` columns (sequence first) that rank versions of one listing.
+    """
+    staged = silver.clean_postings(records, "ingest_datetime", keep=order)
+    return gold.fact_postings(
+        spark,
+        vocab,
+        silver.current_postings(staged, order),
+        silver.tag_bridge(records, "additional"),
+        silver.tag_bridge(records, "other"),
+        silver.calendar(spark, *calendar_bounds),
+    )

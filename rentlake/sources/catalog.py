@@ -23,10 +23,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for stored results: ``spark.checkpoint.dir``."""
+    """The cluster's shared folder for stored results.
+
+    ``spark.checkpoint.dir`` when the session names one, else the session's
+    warehouse folder (where Spark keeps managed tables); both are settings of
+    the cluster, never a folder local to one machine.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor shares")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
 

@@ -132,9 +132,9 @@ def register_current(spark: SparkSession, paths: SilverPaths) -> None:
         register_table(spark, "silver.postings", loc, "Current listings, one row per id (SCD type 1).", SILVER_LABELS)
 
 
-def start_upsert(spark: SparkSession, bronze: BronzePaths, paths: SilverPaths) -> StreamingQuery:
+def start_upsert(spark: SparkSession, bronze: BronzePaths, paths: SilverPaths, max_files: int | None = None) -> StreamingQuery:
     """Stage new bronze rows and upsert each micro-batch into ``silver.postings``."""
-    staged = silver.clean_postings(stream_bronze(spark, bronze), "ingest_datetime", keep=[FILE_NAME, RECORD_SEQ])
+    staged = silver.clean_postings(stream_bronze(spark, bronze, max_files), "ingest_datetime", keep=[FILE_NAME, RECORD_SEQ])
     return (
         staged.writeStream.foreachBatch(lambda df, batch_id: upsert_batch(spark, df, batch_id, paths))
         .option("checkpointLocation", paths.checkpoint("postings_upsert"))
