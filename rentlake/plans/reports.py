@@ -9,7 +9,7 @@ by the vocabulary, not by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -19,8 +19,9 @@ from rentlake.plans import listings, silver
 from rentlake.plans.schema import STANDARD_COLUMNS
 from rentlake.sources.catalog import read_table
 
-# A priced listing: rent in euro, above zero.
-PRICED = (F.col("currency") == "€") & (F.col("price_amount") > 0)
+def priced() -> Column:
+    """A priced listing: rent in euro, above zero."""
+    return (F.col("currency") == "€") & (F.col("price_amount") > 0)
 # Days without a sighting after which a listing counts as probably withdrawn.
 STALE_AFTER_DAYS = 14
 # Relative standard deviation of the distinct-count sketch (5% is the promise).
@@ -107,7 +108,7 @@ def approx_distinct_listings_by_location(spark: SparkSession, tables: str) -> Da
 
 def rent_per_sqm_by_location(spark: SparkSession, tables: str) -> DataFrame:
     """Average rent and rent per square metre of current priced listings per location."""
-    fact = listings.fact_frame(spark, tables).where(PRICED & (F.col("area_amount") > 0))
+    fact = listings.fact_frame(spark, tables).where(priced() & (F.col("area_amount") > 0))
     return fact.groupBy("location").agg(
         F.count(F.lit(1)).alias("listings"),
         F.avg("price_amount").alias("avg_price"),
@@ -122,7 +123,7 @@ def rent_quantiles_by_location(spark: SparkSession, tables: str) -> DataFrame:
     aggregation, returns prices present in the group, and its rank error is
     at most a ten-thousandth of the group size.
     """
-    fact = listings.fact_frame(spark, tables).where(PRICED)
+    fact = listings.fact_frame(spark, tables).where(priced())
     q = F.percentile_approx("price_amount", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     out = fact.groupBy("location", "year", "month").agg(F.count(F.lit(1)).alias("listings"), q.alias("q"))
     return out.select("location", "year", "month", "listings", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(("p25", "p50", "p75"))])
@@ -134,7 +135,7 @@ def top_expensive_per_location(spark: SparkSession, tables: str, k: int = 10) ->
     ``row_number() <= k`` gets a partial limit before the shuffle, so each
     map task sends at most ``k`` rows per location.
     """
-    fact = listings.fact_frame(spark, tables).where(PRICED & F.col("location").isNotNull())
+    fact = listings.fact_frame(spark, tables).where(priced() & F.col("location").isNotNull())
     w = Window.partitionBy("location").orderBy(F.col("price_amount").desc(), F.col("id").asc())
     ranked = fact.select("location", "id", "price_amount", "area_amount").withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select("location", F.col("rank").cast("int").alias("rank"), "id", "price_amount", "area_amount")
@@ -143,10 +144,10 @@ def top_expensive_per_location(spark: SparkSession, tables: str, k: int = 10) ->
 def monthly_listing_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per location and posting month: listings, priced listings and their price range, weekend postings."""
     fact = listings.fact_frame(spark, tables)
-    priced_price = F.when(PRICED, F.col("price_amount"))
+    priced_price = F.when(priced(), F.col("price_amount"))
     out = fact.groupBy("location", "year", "month", "month_year").agg(
         F.count(F.lit(1)).alias("listings"),
-        F.count_if(PRICED).alias("priced"),
+        F.count_if(priced()).alias("priced"),
         F.avg(priced_price).alias("avg_price"),
         F.min(priced_price).alias("min_price"),
         F.max(priced_price).alias("max_price"),

@@ -36,7 +36,7 @@ RENAMES = {
 }
 
 # The one expectation on staged listings: a price, when parsed, is not negative.
-PRICE_RULES = {"valid_price": F.col("price_amount") >= 0}
+PRICE_RULES = {"valid_price": "price_amount >= 0"}
 
 # Largest calendar built; a bound on the broadcast side of the fact join.
 MAX_CALENDAR_DAYS = 200 * 366

@@ -106,7 +106,7 @@ def upsert_batch(spark: SparkSession, staged: DataFrame, batch_id: int, paths: S
     try:
         m = staged.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_if(~F.coalesce(silver.PRICE_RULES["valid_price"], F.lit(False))).alias("valid_price_failed"),
+            F.count_if(~F.coalesce(F.expr(silver.PRICE_RULES["valid_price"]), F.lit(False))).alias("valid_price_failed"),
             F.count_if(F.col("id").isNull()).alias("null_ids"),
         ).first()
         if m["null_ids"]:
