@@ -18,17 +18,16 @@ ORDER = ["ts", "event_id"]
 COLUMNS = ["event_id", "ts", "user_id", "event_type", "value", "props"]
 
 
-def midpoint(events: DataFrame) -> DataFrame:
-    """One row, ``cutoff``: halfway between the first and the last event time."""
-    return events.agg((F.min("ts") + (F.max("ts") - F.min("ts")) / 2).alias("cutoff"))
+def midpoint(events: DataFrame) -> Column:
+    """Halfway between the first and the last event time, as a scalar subquery."""
+    return events.select(F.min("ts") + (F.max("ts") - F.min("ts")) / 2).scalar()
 
 
 def split_at_midpoint(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Events before the midpoint, and the rest (NULL times included)."""
-    cut = F.broadcast(midpoint(events))
-    tagged = events.crossJoin(cut)
-    before = tagged.where(F.col("ts") < F.col("cutoff")).select(*COLUMNS)
-    after = tagged.where(~(F.col("ts") < F.col("cutoff")) | F.col("ts").isNull()).select(*COLUMNS)
+    cut = midpoint(events)
+    before = events.where(F.col("ts") < cut).select(*COLUMNS)
+    after = events.where(~(F.col("ts") < cut) | F.col("ts").isNull()).select(*COLUMNS)
     return before, after
 
 

@@ -90,8 +90,9 @@ def stale_listings(spark: SparkSession, tables: str) -> DataFrame:
     cur = listings.current_postings_frame(spark, tables)
     rec = _dated_records(spark, tables).where(F.col("PostingId").isNotNull())
     seen = rec.groupBy(F.col("PostingId").alias("id")).agg(F.max("scrape_date").alias("last_seen"))
-    ref = read_table(spark, tables, "landing_files").agg(F.max("scrape_date").alias("ref_day"))
-    out = cur.join(seen, "id").crossJoin(F.broadcast(ref)).withColumn("days_unseen", F.datediff("ref_day", "last_seen"))
+    # The reference day is a scalar subquery: one aggregate, evaluated once, not joined.
+    ref_day = read_table(spark, tables, "landing_files").select(F.max("scrape_date")).scalar()
+    out = cur.join(seen, "id").withColumn("days_unseen", F.datediff(ref_day, F.col("last_seen")))
     return out.where(F.col("days_unseen") >= STALE_AFTER_DAYS).select("id", "location", "price_amount", "last_seen", "days_unseen")
 
 
