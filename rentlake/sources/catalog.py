@@ -57,9 +57,6 @@ def register_table(
     sit in sub-folders or that may still be empty.
     """
     db = name.split(".")[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_ident(db)}")
-    spark.sql(f"DROP TABLE IF EXISTS {sql_ident(name)}")
-    spark.sql(f"DROP VIEW IF EXISTS {sql_ident(name)}")
     cols = ""
     if schema is not None:
         cols = " (" + ", ".join(f"{sql_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields) + ")"
@@ -72,7 +69,20 @@ def register_table(
     if properties:
         props = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in properties.items())
         sql += f" TBLPROPERTIES ({props})"
+    key = (spark.sparkContext.applicationId, name)
+    if _registered.get(key) == sql and spark.catalog.tableExists(name):
+        # Same definition: only new files in the folder need to become visible.
+        spark.catalog.refreshTable(name)
+        return
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_ident(db)}")
+    spark.sql(f"DROP TABLE IF EXISTS {sql_ident(name)}")
+    spark.sql(f"DROP VIEW IF EXISTS {sql_ident(name)}")
     spark.sql(sql)
+    _registered[key] = sql
+
+
+# Catalog definitions made by this process, by application and table name.
+_registered: dict[tuple[str, str], str] = {}
 
 
 def save_table(

@@ -29,10 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentlake.operators import latest_per_key, upsert
 from rentlake.plans import silver
-from rentlake.plans.schema import FILE_NAME, RECORD_SEQ, SILVER_COLUMNS, bronze_schema
+from rentlake.plans.schema import FILE_NAME, RECORD_SEQ, SILVER_COLUMNS, TAG_SOURCE, bronze_schema
 from rentlake.sources import files
 from rentlake.sources.catalog import register_table
 from rentlake.streaming.ingest import BronzePaths, stream_bronze
+from rentlake.streaming.upsert import VersionedTable
 
 SILVER_LABELS = {"quality": "silver", "layer": "silver"}
 # Within one staged micro-batch: later file, then later record, wins.
@@ -60,6 +61,9 @@ class SilverPaths:
     def bridge(self, kind: str) -> str:
         return f"{self.root}/postings_{kind}_tags"
 
+    def dimension(self, kind: str) -> str:
+        return f"{self.root}/dim_{kind}_tags"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
@@ -155,6 +159,37 @@ def start_bridge(spark: SparkSession, bronze: BronzePaths, paths: SilverPaths, k
     )
 
 
+def merge_dimension_batch(spark: SparkSession, rows: DataFrame, batch_id: int, paths: SilverPaths, kind: str) -> None:
+    """Add the distinct ``kind`` tag names of one bronze micro-batch to a new dimension version, once.
+
+    Bronze only grows, so the distinct names over all of it are the previous
+    version's names plus this batch's: each refresh reads the new rows and the
+    small dimension, never the whole history.
+    """
+    table = VersionedTable(paths.dimension(kind))
+    if table.has(batch_id):
+        return
+    names = silver.tag_dimension(rows, kind)
+    previous = table.read(spark, names.schema, before=batch_id)
+    table.write(previous.unionByName(names).distinct(), batch_id)
+
+
+def start_dimension(spark: SparkSession, bronze: BronzePaths, paths: SilverPaths, kind: str) -> StreamingQuery:
+    """Keep the ``kind`` tag dimension up to date from new bronze rows (own checkpoint)."""
+    rows = stream_bronze(spark, bronze).select(TAG_SOURCE[kind])
+    return (
+        rows.writeStream.foreachBatch(lambda df, batch_id: merge_dimension_batch(spark, df, batch_id, paths, kind))
+        .option("checkpointLocation", paths.checkpoint(f"dim_{kind}"))
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def dimension_location(paths: SilverPaths, kind: str) -> str | None:
+    """Folder of the newest version of the ``kind`` dimension, if any."""
+    return VersionedTable(paths.dimension(kind)).location()
+
+
 def run(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure."""
     query.awaitTermination()
