@@ -136,8 +136,19 @@ def register_current(spark: SparkSession, paths: SilverPaths) -> None:
         register_table(spark, "silver.postings", loc, "Current listings, one row per id (SCD type 1).", SILVER_LABELS)
 
 
+def ensure_target(spark: SparkSession, paths: SilverPaths) -> None:
+    """Create ``silver.postings`` with the staged schema if no state version exists yet."""
+    if state_location(paths) is not None:
+        return
+    initial = f"{paths.state}/initial"
+    if not files.exists(initial):
+        _write_once(spark.createDataFrame([], staged_schema(spark)), paths.state, "initial")
+    register_table(spark, "silver.postings", initial, "Current listings, one row per id (SCD type 1).", SILVER_LABELS)
+
+
 def start_upsert(spark: SparkSession, bronze: BronzePaths, paths: SilverPaths, max_files: int | None = None) -> StreamingQuery:
-    """Stage new bronze rows and upsert each micro-batch into ``silver.postings``."""
+    """Stage new bronze rows and upsert each micro-batch into ``silver.postings`` (created if absent)."""
+    ensure_target(spark, paths)
     staged = silver.clean_postings(stream_bronze(spark, bronze, max_files), "ingest_datetime", keep=[FILE_NAME, RECORD_SEQ])
     return (
         staged.writeStream.foreachBatch(lambda df, batch_id: upsert_batch(spark, df, batch_id, paths))
