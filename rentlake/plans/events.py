@@ -61,7 +61,3 @@ def events_change_feed(spark: SparkSession, tables: str) -> DataFrame:
     events = read_table(spark, tables, "events")
     early, _ = split_at_midpoint(events)
     return changes(latest_events(early), latest_events(events), KEYS, COLUMNS)
-
-
-def order_columns() -> list[Column]:
-    return [F.col(c) for c in ORDER]

@@ -19,7 +19,7 @@ from rentlake.operators import changes, latest_per_key, pivot_flags, quality_rep
 from rentlake.plans import gold, silver
 from rentlake.plans.schema import SILVER_PAYLOAD, STANDARD_COLUMNS, TAG_SOURCE, TYPED_COLUMNS
 from rentlake.plans.vocabulary import Slices, Vocabulary
-from rentlake.sources.catalog import new_location, read_table, register_table, save_table
+from rentlake.sources.catalog import new_location, read_table, save_table
 from rentlake.sources.sizing import TARGET_FILE_BYTES, write_sized
 from rentlake.sources.rescue import rescue
 
@@ -306,12 +306,6 @@ def bronze_change_feed(spark: SparkSession, tables: str, since: str = AS_OF_DAY)
     return added.select(F.lit("insert").alias("change_type"), *cols)
 
 
-def register_current(spark: SparkSession, location: str) -> None:
-    """Point ``silver.postings`` at a stored state folder."""
-    register_table(spark, "silver.postings", location, "Current listings, one row per id (SCD type 1).", SILVER_LABELS)
-
-
-
 # ---------------------------------------------------------------- upkeep and other inputs
 
 
