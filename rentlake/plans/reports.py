@@ -283,7 +283,8 @@ def landing_file_audit(spark: SparkSession, tables: str) -> DataFrame:
     header_lower = F.transform(header, lambda h: F.lower(h))
     present = F.filter(header_lower, lambda h: F.array_contains(std_lower, h))
     expected = F.filter(std_lower, lambda s: F.array_contains(header_lower, s))
-    lag_seconds = F.unix_timestamp(F.col("arrived_at").cast("timestamp")) - F.unix_timestamp(F.col("modified_at").cast("timestamp"))
+    # Both times are wall-clock values without a zone; the difference is taken without one too.
+    lag_seconds = F.timestamp_diff("SECOND", F.col("modified_at"), F.col("arrived_at"))
     out = landing.join(counts, "file_name", "left").select(
         "file_name",
         "scrape_date",
