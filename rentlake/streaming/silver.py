@@ -117,14 +117,15 @@ def upsert_batch(spark: SparkSession, staged: DataFrame, batch_id: int, paths: S
             held = staged.where(F.col("id").isNull()).select(FILE_NAME, RECORD_SEQ, F.lit("null_id").alias("reason"))
             if not files.exists(f"{paths.quarantine}/b{batch_id:010d}"):
                 _write_once(held, paths.quarantine, f"b{batch_id:010d}")
-        incoming = latest_per_key(staged, ["id"], BATCH_ORDER).select(*SILVER_COLUMNS)
-        current = read_state(spark, paths, before=batch_id).select(*SILVER_COLUMNS)
-        state = upsert(current, incoming, ["id"], ["silver_processed_timestamp"])
-        _write_once(state, paths.state, name)
+        # The log goes first: a replay that finds the version has its log too.
         files.write_json(
             f"{paths.batches}/b{batch_id:010d}.json",
             {"batch_id": batch_id, "rows": m["rows"], "failed": m["valid_price_failed"], "null_ids": m["null_ids"]},
         )
+        incoming = latest_per_key(staged, ["id"], BATCH_ORDER).select(*SILVER_COLUMNS)
+        current = read_state(spark, paths, before=batch_id).select(*SILVER_COLUMNS)
+        state = upsert(current, incoming, ["id"], ["silver_processed_timestamp"])
+        _write_once(state, paths.state, name)
     finally:
         staged.unpersist()
     register_current(spark, paths)
@@ -208,6 +209,11 @@ def run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def batch_log(paths: SilverPaths, batch_id: int) -> dict:
+    """Counts logged by one upsert batch: ``rows`` staged, ``failed`` valid_price, ``null_ids``."""
+    return files.read_json(f"{paths.batches}/b{batch_id:010d}.json")
+
+
 def batch_metrics(spark: SparkSession, paths: SilverPaths) -> DataFrame:
     """Per staged micro-batch: ``batch_id``, ``rows`` staged, ``failed`` valid_price."""
     return spark.read.schema("batch_id bigint, rows bigint, failed bigint, null_ids bigint").json(paths.batches)
