@@ -506,6 +506,13 @@ GROUP BY c.day_of_week_num, c.day_of_week""",
     "calendar_dimension",
 )
 
+POSTER_MIX_BY_LOCATION_SQL = _with(
+    """SELECT location, poster, count(*) AS listings,
+  count(*) / (SELECT count(*) FROM fact g WHERE g.location IS NOT DISTINCT FROM f.location) AS share
+FROM fact f GROUP BY location, poster""",
+    "fact",
+)
+
 # ---------------------------------------------------------------- bronze views of the raw records
 
 RESCUE_OFF_SCHEMA_SQL = _with(
@@ -615,6 +622,7 @@ def by_job() -> dict[str, str]:
         "top_expensive_per_location": TOP_EXPENSIVE_PER_LOCATION_SQL,
         "monthly_listing_summary": MONTHLY_LISTING_SUMMARY_SQL,
         "weekday_posting_counts": WEEKDAY_POSTING_COUNTS_SQL,
+        "poster_mix_by_location": POSTER_MIX_BY_LOCATION_SQL,
         "rescue_off_schema": RESCUE_OFF_SCHEMA_SQL,
         "rescued_field_report": RESCUED_FIELD_REPORT_SQL,
         "bronze_change_feed": BRONZE_CHANGE_FEED_SQL,

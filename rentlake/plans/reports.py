@@ -305,3 +305,15 @@ def unmatched_locations(spark: SparkSession, tables: str) -> DataFrame:
     rest = fact.join(F.broadcast(cfg), fact["location"] == cfg["slice_location"], "left_anti")
     return rest.groupBy("location").agg(F.count(F.lit(1)).alias("listings"))
 
+
+
+def poster_mix_by_location(spark: SparkSession, tables: str) -> DataFrame:
+    """Per location and poster kind (agency, owner, investor; NULL a group): fact listings and their share.
+
+    The share is of all fact listings of the same location. One aggregate,
+    then a window over the few (location, poster) rows of each location.
+    """
+    fact = listings.fact_frame(spark, tables)
+    counts = fact.groupBy("location", "poster").agg(F.count(F.lit(1)).alias("listings"))
+    total = F.sum("listings").over(Window.partitionBy("location"))
+    return counts.select("location", "poster", "listings", (F.col("listings") / total).alias("share"))

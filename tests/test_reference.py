@@ -50,6 +50,7 @@ JOBS = {
     "top_expensive_per_location": reports.top_expensive_per_location,
     "monthly_listing_summary": reports.monthly_listing_summary,
     "weekday_posting_counts": reports.weekday_posting_counts,
+    "poster_mix_by_location": reports.poster_mix_by_location,
     "rescue_off_schema": listings.rescue_off_schema,
     "rescued_field_report": listings.rescued_field_report,
     "bronze_change_feed": listings.bronze_change_feed,
