@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.llm import substrings
+from rentlake.llm import near_duplicates, substrings
 from rentlake.sources.catalog import read_table
 
 
@@ -13,3 +13,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in 13-word passages of earlier documents, and a digest of the rest."""
     out = substrings.remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
     return out.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents share at least 80 % of their 4-word shingles, directly or through others."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicate_groups(docs, shingle=4, percent=80).drop("text_hash", "first_of_group")
