@@ -13,13 +13,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 #: Texts are taken in groups of about this many bytes; a longer text is a group of its own.
 CHUNK_BYTES = 2_000_000
 
 _RNG = np.random.default_rng(20_240_601)
-_BYTE_CODE = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_CODE = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
 _PLACE = _RNG.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 _BASE = int(_RNG.integers(1, 2**62)) | 1
 _IS_WORD = np.ones(256, bool)
@@ -45,12 +46,21 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return table(_BASE), table(pow(_BASE, -1, 2**64))
 
 
+class Spans:
+    """Hashes of any spans ``values[start:stop]``; equal content gives equal hashes anywhere."""
+
+    def __init__(self, values: np.ndarray):
+        power, self._inverse = _powers(1 << max(21, int(len(values)).bit_length()))
+        self._total = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * power[: len(values)], out=self._total[1:])
+
+    def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return mix((self._total[stops] - self._total[starts]) * self._inverse[starts] + (stops - starts).astype(np.uint64))
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """One hash per span ``values[start:stop]``; equal content gives equal hashes anywhere."""
-    power, inverse = _powers(1 << max(21, int(len(values)).bit_length()))
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * power[: len(values)], out=total[1:])
-    return mix((total[stops] - total[starts]) * inverse[starts] + (stops - starts).astype(np.uint64))
+    """One hash per span of ``values``."""
+    return Spans(values).hashes(starts, stops)
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -97,10 +107,15 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     after = np.concatenate([inside, [False]])[1:]
     starts = np.flatnonzero(inside & (edge[:-1] | ~before))
     stops = np.flatnonzero(inside & (edge[1:] | ~after)) + 1
-    codes = (_BYTE_CODE[_LOWER] if lower else _BYTE_CODE)[raw]
+    codes = (BYTE_CODE[_LOWER] if lower else BYTE_CODE)[raw]
     return Words(raw, starts, stops, span_hashes(codes, starts, stops), np.searchsorted(starts, at))
 
 
+def lowered(texts: pa.Array) -> pa.Array:
+    """Lower-case texts with digits and ASCII signs as spaces, so that words are letters."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"[!-@\[-`{-~]+", " ")
+
+
 def chunks(batch: pa.RecordBatch, text: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows so that each part holds about ``size`` bytes of text."""
     if not batch.num_rows:
