@@ -1 +1,62 @@
-"""From raw documents to packed training sequences."""
+"""From raw documents to packed training sequences.
+
+Each stage takes ``(spark, docs, folder)`` and works on all documents that the one before
+it kept; ``folder`` holds the tables, of which the stages read the benchmark.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rentlake.llm import contamination, languages, near_duplicates, packing, substrings
+from rentlake.sources.catalog import new_location, read_table
+
+
+def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drops documents without text in any language that the labelled ones teach."""
+    identify = languages.identify_languages(languages.learn_languages(docs))
+    return docs.where(identify("text")["lang_pred"] != languages.UNKNOWN)
+
+
+def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keeps the first document of each near-duplicate group."""
+    return near_duplicates.without_near_duplicates(docs)
+
+
+def distinct_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Cuts passages that an earlier document holds; a text without any stays as it is, one with nothing left goes."""
+    found = substrings.remove_repeated_passages(docs)
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
+    found = found.where("n_removed = 0 or n_removed < n_words").withColumn("text", text)
+    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def uncontaminated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drops documents that hold a passage of the benchmark."""
+    passages = contamination.benchmark_passages(read_table(spark, folder, "benchmark"))
+    return docs.where(F.size(passages("text")) == 0)
+
+
+def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Places every document's tokens in sequences of 2048."""
+    return packing.pack_documents(docs)
+
+
+STAGES = [
+    ("language", known_language),
+    ("near duplicates", distinct_documents),
+    ("passages", distinct_passages),
+    ("benchmark", uncontaminated_documents),
+    ("packing", training_sequences),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all stages to the documents in ``folder``; each result is stored before the next stage reads it."""
+    docs = read_table(spark, folder, "documents")
+    for name, stage in STAGES:
+        location = new_location(spark, name.replace(" ", "_"))
+        stage(spark, docs, folder).write.parquet(location)
+        docs = spark.read.parquet(location)
+    return docs
