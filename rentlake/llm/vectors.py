@@ -19,8 +19,9 @@ from rentlake.llm.graph import components
 from rentlake.llm.storage import checkpointed
 from rentlake.llm.words import mix
 
-#: At cosine 0.9 two vectors share a step with probability 0.82, and one of 24 buckets with 0.998; at 0.99, nearly always.
-TABLES, DIRECTIONS, WIDTH = 24, 8, 2.0
+#: At cosine 0.9 two vectors share a step with probability 0.82, and one of 40 buckets with 0.98; at 0.95, nearly always.
+TABLES, DIRECTIONS, WIDTH = 40, 12, 2.0
+#: Vectors in a block of a large bucket, and about as many from small buckets that are compared in one call.
 BLOCK = 512
 
 
@@ -54,7 +55,7 @@ def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(least: float):
-    """Link counts and spanning links of a pair of blocks; a pair of vectors counts in its first common table only."""
+    """Link counts and spanning links within buckets of a pair of blocks; a pair of vectors counts in its first common table only."""
 
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
@@ -65,10 +66,10 @@ def _compare(least: float):
         if not len(b):  # a block with itself
             b = a
         near = unit[a] @ unit[b].T >= least
-        near &= name[a][:, None] != name[b][None, :]
+        near &= (bucket[a][:, None] == bucket[b][None, :]) & (name[a][:, None] != name[b][None, :])
         x, y = np.nonzero(near)
         table = np.argmax(codes[a[x]] == codes[b[y]], axis=1)
-        first = codes[a[x], table].view(np.int64) == bucket[0]
+        first = codes[a[x], table].view(np.int64) == bucket[a[x]]
         x, y = a[x[first]], b[y[first]]
         label = np.arange(len(name))
         while True:  # smallest row reachable over the links of this pair of blocks
@@ -94,7 +95,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, vec_id: str
     and empty vectors and those with null or non-finite parts link with nothing. Rows with the
     same id count as separate vectors; null ids never name a component of others.
     """
-    rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(embedding).cast("array<double>").alias("vector"))
+    rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(embedding).alias("vector"))
     bad = F.col("vector").isNull() | F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) | ~F.exists("vector", lambda x: x != 0)
     rows = rows.withColumn("class", F.when(~bad, F.xxhash64("vector")))
     # Equal vectors are one class; they link with each other as well.
@@ -102,10 +103,14 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, vec_id: str
     filed = classes.select("class", "vector").mapInArrow(_file, "bucket long, class long")
     sizes = filed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = filed.join(sizes, "bucket").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")).withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
-    # Every pair of blocks meets once, under the smaller and the larger block number.
-    pairs = members.select("bucket", "class", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    pairs = pairs.select("bucket", "class", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), (F.col("block") <= F.col("other")).alias("left"))
-    found = checkpointed(pairs.join(classes, "class").groupBy("bucket", "i", "j").applyInArrow(_compare(cosine), "class long, links long, to long"))
+    members = checkpointed(members)
+    bins = max(1, members.where("blocks = 1").count() // BLOCK)
+    # Small buckets share a bin. Every pair of a large bucket's blocks meets once, under the smaller and the larger number.
+    home = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("bucket"), F.lit(bins))).otherwise(F.col("bucket"))
+    members = members.withColumn("home", F.struct((F.col("blocks") == 1).alias("small"), home.alias("name")))
+    pairs = members.select("home", "bucket", "class", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    pairs = pairs.select("home", "bucket", "class", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), (F.col("block") <= F.col("other")).alias("left"))
+    found = checkpointed(pairs.join(classes, "class").groupBy("home", "i", "j").applyInArrow(_compare(cosine), "class long, links long, to long"))
     groups = components(found, "class", "to")
     links = found.groupBy("class").agg(F.sum("links").alias("links"))
     known = classes.select("class", "copies").join(links, "class", "left").join(groups.withColumnRenamed("node", "class"), "class", "left").select(F.col("class").alias("of"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "class").alias("group"))
