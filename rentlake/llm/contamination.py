@@ -37,15 +37,17 @@ def _plain(texts: pa.Array) -> pa.Array:
 
 
 def aligned_edits(passage: np.ndarray, region: np.ndarray, band: int) -> int:
-    """Fewest edits between the passage and any part of the region, along diagonals 0 to ``band``."""
+    """Fewest edits between the passage and any part of the region, along diagonals 0 to ``band``.
+
+    The region is as long as the passage and the band together.
+    """
     width = band + 1
     steps = np.arange(width)
     far = len(passage) + 1
-    padded = np.concatenate([region, np.full(max(0, len(passage) + band - len(region)), -1)])
     row = np.zeros(width, np.int64)
     for i, letter in enumerate(passage):
         # On a diagonal, a letter is kept or replaced; from the next one, it is left out.
-        best = np.minimum(row + (padded[i : i + width] != letter), np.append(row[1:], far) + 1)
+        best = np.minimum(row + (region[i : i + width] != letter), np.append(row[1:], far) + 1)
         row = np.minimum.accumulate(best - steps) + steps
     return int(row.min())
 
@@ -100,7 +102,10 @@ class _Index:
                 begin = min(int(p[i]), int(self.stop[m[i]]) - size)
                 start = int(s[i]) - (int(p[i]) - begin) - BAND
                 left = max(start, int(at[t[i]]))
-                edits = aligned_edits(self.raw[begin : begin + size], raw[left : min(start + size + 2 * BAND, int(at[t[i] + 1]))].astype(np.int64), 2 * BAND)
+                region = np.full(size + 2 * BAND, -1)  # blank where it reaches beyond the text
+                here = raw[left : min(start + len(region), int(at[t[i] + 1]))]
+                region[left - start : left - start + len(here)] = here
+                edits = aligned_edits(self.raw[begin : begin + size], region, 2 * BAND)
                 if edits <= budget:
                     found[t[i]][int(self.ids[m[i]])] = edits
         return found
