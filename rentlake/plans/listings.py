@@ -272,7 +272,7 @@ def vracar_lift_listings(spark: SparkSession, tables: str, slice_name: str = "vr
     """Which flats are listed in one municipality slice, at what latest price, and which have a lift."""
     cfg = read_table(spark, tables, "location_slices").where(F.col("slice_name") == slice_name).select(F.col("location").alias("slice_location"))
     fact = fact_frame(spark, tables)
-    rows = fact.join(F.broadcast(cfg), fact["location"] == cfg["slice_location"], "left_semi")
+    rows = fact.join(cfg, fact["location"] == cfg["slice_location"], "left_semi")
     return rows.select("id", "title", "price_amount", "currency", F.coalesce(F.col("elevator") == 1, F.lit(False)).alias("has_lift"))
 
 

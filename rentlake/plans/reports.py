@@ -217,7 +217,7 @@ def unknown_tags_report(spark: SparkSession, tables: str) -> DataFrame:
     """Raw tag names that match no vocabulary entry of their list: occurrences and postings."""
     vocab = read_table(spark, tables, "tag_vocabulary").select("tag_kind", "tag_name")
     rows = _bridges_with_kind(spark, tables).where(F.col("tag_name").isNotNull())
-    unknown = rows.join(F.broadcast(vocab), ["tag_kind", "tag_name"], "left_anti")
+    unknown = rows.join(vocab, ["tag_kind", "tag_name"], "left_anti")
     return unknown.groupBy("tag_kind", "tag_name").agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("posting_id").alias("postings"))
 
 
@@ -302,7 +302,7 @@ def unmatched_locations(spark: SparkSession, tables: str) -> DataFrame:
     """Fact locations that fall into no municipality slice, NULL included, with listing counts."""
     cfg = read_table(spark, tables, "location_slices").select(F.col("location").alias("slice_location"))
     fact = listings.fact_frame(spark, tables)
-    rest = fact.join(F.broadcast(cfg), fact["location"] == cfg["slice_location"], "left_anti")
+    rest = fact.join(cfg, fact["location"] == cfg["slice_location"], "left_anti")
     return rest.groupBy("location").agg(F.count(F.lit(1)).alias("listings"))
 
 

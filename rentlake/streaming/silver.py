@@ -3,8 +3,8 @@
 **Upsert without MERGE.** Plain Parquet has no keyed merge, so every staged
 micro-batch produces a new version of the current-state table:
 
-1. the batch's own latest row per id (version order: processing time of
-   the batch, then file, then record position in the file);
+1. the batch's own latest row per id (version order: ingest time,
+   then file, then record position in the file);
 2. ``upsert`` of those rows into the previous version (incoming rows win
    ties, older versions are ignored, NULL ids are quarantined, not merged);
 3. the result is written to a hidden temporary folder and renamed to
@@ -36,8 +36,8 @@ from rentlake.streaming.ingest import BronzePaths, stream_bronze
 from rentlake.streaming.upsert import VersionedTable
 
 SILVER_LABELS = {"quality": "silver", "layer": "silver"}
-# Within one staged micro-batch: later file, then later record, wins.
-BATCH_ORDER = ["silver_processed_timestamp", FILE_NAME, RECORD_SEQ]
+# Within one staged micro-batch: the later delivery wins, then the later file, then the later record.
+BATCH_ORDER = ["bronze_ingest_datetime", FILE_NAME, RECORD_SEQ]
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,9 @@ class SilverPaths:
     def bridge(self, kind: str) -> str:
         return f"{self.root}/postings_{kind}_tags"
 
+    def bridge_batches(self, kind: str) -> str:
+        return f"{self.root}/bridge_{kind}"
+
     def dimension(self, kind: str) -> str:
         return f"{self.root}/dim_{kind}_tags"
 
@@ -186,15 +189,47 @@ def merge_dimension_batch(spark: SparkSession, rows: DataFrame, batch_id: int, p
     table.write(previous.unionByName(names).distinct(), batch_id)
 
 
-def start_dimension(spark: SparkSession, bronze: BronzePaths, paths: SilverPaths, kind: str) -> StreamingQuery:
-    """Keep the ``kind`` tag dimension up to date from new bronze rows (own checkpoint)."""
-    rows = stream_bronze(spark, bronze).select(TAG_SOURCE[kind])
-    return (
-        rows.writeStream.foreachBatch(lambda df, batch_id: merge_dimension_batch(spark, df, batch_id, paths, kind))
-        .option("checkpointLocation", paths.checkpoint(f"dim_{kind}"))
-        .trigger(availableNow=True)
-        .start()
-    )
+def append_bridge_batch(rows: DataFrame, batch_id: int, paths: SilverPaths, kind: str) -> None:
+    """Add the ``kind`` tag occurrences of one bronze micro-batch to its bridge, once."""
+    name = f"b{batch_id:010d}"
+    if not files.exists(f"{paths.bridge_batches(kind)}/{name}"):
+        _write_once(silver.tag_bridge(rows, kind), paths.bridge_batches(kind), name)
+
+
+def start_silver(spark: SparkSession, bronze: BronzePaths, paths: SilverPaths) -> StreamingQuery:
+    """Bring current listings, bridges and dimensions up to date in one pass over the new bronze rows.
+
+    Each target skips a batch that it already holds, so a batch that was stopped
+    half-way is completed when it is replayed.
+    """
+    ensure_target(spark, paths)
+
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.persist()
+        try:
+            upsert_batch(spark, silver.clean_postings(rows, "ingest_datetime", keep=[FILE_NAME, RECORD_SEQ]), batch_id, paths)
+            for kind in TAG_SOURCE:
+                append_bridge_batch(rows, batch_id, paths, kind)
+                merge_dimension_batch(spark, rows, batch_id, paths, kind)
+        finally:
+            rows.unpersist()
+
+    return stream_bronze(spark, bronze).writeStream.foreachBatch(apply).option("checkpointLocation", paths.checkpoint("silver")).trigger(availableNow=True).start()
+
+
+def register_tags(spark: SparkSession, paths: SilverPaths) -> None:
+    """Show the bridges, also while empty, and the newest dimensions in the catalog."""
+    empty = spark.createDataFrame([], bronze_schema())
+    for kind in TAG_SOURCE:
+        folder = paths.bridge_batches(kind)
+        files.make_dirs(folder)
+        register_table(
+            spark, f"silver.postings_{kind}_tags", folder, f"Posting to '{kind}' tag occurrences.", SILVER_LABELS,
+            schema=silver.tag_bridge(empty, kind).schema, options={"recursiveFileLookup": "true"},
+        )
+        dim = dimension_location(paths, kind)
+        if dim is not None:
+            register_table(spark, f"silver.dim_{kind}_tags", dim, f"Distinct raw '{kind}' tag names with slug and id.", SILVER_LABELS)
 
 
 def dimension_location(paths: SilverPaths, kind: str) -> str | None:

@@ -107,6 +107,8 @@ TAG_LISTS = [
     ("Lift, Klima", None),
     ("['Lift', None]", None),
     ('{"a": 1}', None),
+    ('["Lift"] x', None),
+    ('["Lift"], ["Klima"]', None),
     ("", None),
     (None, None),
 ]
