@@ -140,7 +140,7 @@ def _find_anchors(window: int):
                     pa.array(key.view(np.int64)), pa.array(docs[rows]), pa.array(versions[of[rows]]), pa.array(start[rows].astype(np.int32)),
                     list_column((whole[~known] >> np.uint64(32)).astype(np.uint32).view(np.int32), np.where(known[rows], 0, count), pa.int32()),
                     pa.array(np.where(known[rows], count, 0).astype(np.int32)),
-                ], ["key", "doc", "version", "start", "tails", "repeated"])
+                ], ["key", "doc", "version", "start", "tails", "repeated"])
 
     return run
 
@@ -182,7 +182,7 @@ def _find_repeats(window: int):
             tail = np.concatenate([head[1:], [len(out_row)]]) - 1
             yield pa.RecordBatch.from_arrays([
                 pa.array(doc[out_row[head]]), pa.array(version[out_row[head]]), pa.array(begin[head].astype(np.int32)), pa.array(stop[tail].astype(np.int32)),
-            ], ["doc", "version", "start", "stop"])
+            ], ["doc", "version", "start", "stop"])
 
     return run
 
