@@ -21,6 +21,7 @@ whose commit log already makes them exactly-once across restarts.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -206,11 +207,16 @@ def start_silver(spark: SparkSession, bronze: BronzePaths, paths: SilverPaths) -
 
     def apply(rows: DataFrame, batch_id: int) -> None:
         rows = rows.persist()
+        staged = silver.clean_postings(rows, "ingest_datetime", keep=[FILE_NAME, RECORD_SEQ])
         try:
-            upsert_batch(spark, silver.clean_postings(rows, "ingest_datetime", keep=[FILE_NAME, RECORD_SEQ]), batch_id, paths)
-            for kind in TAG_SOURCE:
-                append_bridge_batch(rows, batch_id, paths, kind)
-                merge_dimension_batch(spark, rows, batch_id, paths, kind)
+            # The targets don't depend on each other; small batches leave room to write them side by side.
+            with ThreadPoolExecutor() as pool:
+                steps = [pool.submit(upsert_batch, spark, staged, batch_id, paths)]
+                for kind in TAG_SOURCE:
+                    steps.append(pool.submit(append_bridge_batch, rows, batch_id, paths, kind))
+                    steps.append(pool.submit(merge_dimension_batch, spark, rows, batch_id, paths, kind))
+                for step in steps:
+                    step.result()
         finally:
             rows.unpersist()
 
