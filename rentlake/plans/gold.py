@@ -70,9 +70,13 @@ LEFT JOIN {_flags_subquery("additional", additional_bridge, add)} ad ON p.id = a
 LEFT JOIN {_flags_subquery("other", other_bridge, oth)} ot ON p.id = ot.posting_id"""
 
 
-def slice_sql(fact: str, location: str) -> str:
-    """SQL text of one municipality slice: fact rows whose location equals it exactly."""
-    return f"SELECT * FROM {sql_ident(fact)} WHERE location = {sql_string(location)}"
+def slice_sql(vocab: Vocabulary, fact: str, location: str) -> str:
+    """SQL text of one municipality slice: fact rows whose location equals it exactly.
+
+    Columns are listed, so that a slice's definition changes with the vocabulary.
+    """
+    columns = ", ".join(map(sql_ident, [*FACT_LISTING_COLUMNS, *FACT_CALENDAR_COLUMNS, *vocab.fact_flag_columns()]))
+    return f"SELECT {columns} FROM {sql_ident(fact)} WHERE location = {sql_string(location)}"
 
 
 def run_over(spark: SparkSession, frames: Mapping[str, DataFrame], build) -> DataFrame:
@@ -120,7 +124,7 @@ def publish(spark: SparkSession, vocab: Vocabulary, slices: Slices, postings: st
     fact = f"{database}.fact_postings"
     views = {fact: fact_postings_sql(vocab, postings, additional_bridge, other_bridge, calendar)}
     for location, suffix in slices.entries:
-        views[f"{database}.fact_postings_{suffix}"] = slice_sql(fact, location)
+        views[f"{database}.fact_postings_{suffix}"] = slice_sql(vocab, fact, location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_ident(database)}")
     for name, text in views.items():
         # A view stores its text and is resolved on every read, so it only needs

@@ -10,7 +10,7 @@ store or publish something do so in the catalog and return what they stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions import text
@@ -136,6 +136,23 @@ def silver_change_feed(spark: SparkSession, tables: str) -> DataFrame:
     return changes(before, after, ["id"], SILVER_PAYLOAD)
 
 
+def listing_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Store every listing's history with validity periods as ``silver.listing_history`` and read it back.
+
+    A listing's last record of a scrape day is its version of that day, so late files enter
+    at their own day. Successive equal versions share a row, valid until the next one begins;
+    ``valid_to`` is NULL for the last.
+    """
+    staged = staged_postings(spark, tables, keep=["scrape_date", *VERSION_ORDER])
+    daily = latest_per_key(staged, ["id", "scrape_date"], VERSION_ORDER)
+    days = Window.partitionBy("id").orderBy("scrape_date")
+    version = daily.select(F.struct(*SILVER_PAYLOAD).alias("version"), "id", "scrape_date")
+    starts = version.withColumn("previous", F.lag("version").over(days)).where(~F.col("version").eqNullSafe(F.col("previous")))
+    history = starts.select("version.*", F.col("scrape_date").alias("valid_from"), F.date_sub(F.lead("scrape_date").over(days), 1).alias("valid_to"))
+    save_table(history, "silver.listing_history", "Every listing's versions with validity periods (SCD type 2).", SILVER_LABELS)
+    return spark.table("silver.listing_history")
+
+
 def null_key_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Store the records that cannot be upserted (no listing id) and read them back."""
     raw = read_table(spark, tables, "raw_postings")
@@ -300,10 +317,8 @@ def bronze_change_feed(spark: SparkSession, tables: str, since: str = AS_OF_DAY)
     """Bronze is append-only, so its feed between two refreshes holds inserts only."""
     rec = bronze_records(spark, tables)
     cols = ["file_name", "row_no", *STANDARD_COLUMNS]
-    before = rec.where(F.col("arrival_date") <= F.lit(since).cast("date")).select("file_name", "row_no")
-    after = rec.select(*cols)
-    added = after.join(before, ["file_name", "row_no"], "left_anti")
-    return added.select(F.lit("insert").alias("change_type"), *cols)
+    known = F.coalesce(F.col("arrival_date") <= F.lit(since).cast("date"), F.lit(False))
+    return rec.where(~known).select(F.lit("insert").alias("change_type"), *cols)
 
 
 # ---------------------------------------------------------------- upkeep and other inputs

@@ -112,7 +112,7 @@ _cte(
   Floor AS floor, {FLOOR_TOTAL} AS floor_total, PaymentType AS payment_type, Description AS description,
   arrived_at AS bronze_ingest_datetime, {PRICE_AMOUNT} AS price_amount, {CURRENCY} AS currency,
   {AREA_AMOUNT} AS area_amount, {MEASUREMENT_UNIT} AS measurement_unit, {POSTING_DATETIME} AS posting_datetime,
-  arrival_date, file_name, row_no
+  arrival_date, scrape_date, file_name, row_no
 FROM rec""",
     "rec",
 )
@@ -327,6 +327,33 @@ WHERE datediff('day', s.last_seen, (SELECT max(scrape_date) FROM landing_files))
     "rec",
 )
 
+LISTING_DURATION_HISTOGRAM_SQL = _with(
+    """SELECT c.location, CAST(datediff('day', s.first_seen, s.last_seen) AS INTEGER) AS days, count(*) AS listings,
+  count(*) FILTER (WHERE datediff('day', s.last_seen, (SELECT max(scrape_date) FROM landing_files)) >= 14) AS withdrawn
+FROM cur c JOIN (
+  SELECT PostingId, min(scrape_date) AS first_seen, max(scrape_date) AS last_seen FROM rec GROUP BY PostingId
+) s ON s.PostingId = c.id
+GROUP BY ALL""",
+    "cur",
+    "rec",
+)
+
+_cte(
+    "day_version",
+    """SELECT *, lag(scrape_date) OVER (PARTITION BY id ORDER BY scrape_date) AS previous_day FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, scrape_date ORDER BY arrival_date DESC, file_name DESC, row_no DESC) AS rn
+  FROM staged WHERE id IS NOT NULL
+) WHERE rn = 1""",
+    "staged",
+)
+LISTING_HISTORY_SQL = _with(
+    f"""SELECT {', '.join('d.' + c for c in _SILVER_COMPARED)}, d.scrape_date AS valid_from,
+  CAST(lead(d.scrape_date) OVER (PARTITION BY d.id ORDER BY d.scrape_date) - INTERVAL 1 DAY AS DATE) AS valid_to
+FROM day_version d LEFT JOIN day_version p ON p.id = d.id AND p.scrape_date = d.previous_day
+WHERE {' OR '.join(f'd.{c} IS DISTINCT FROM p.{c}' for c in _SILVER_COMPARED)}""",
+    "day_version",
+)
+
 DUPLICATE_RAW_ROWS_SQL = f"""SELECT arg_min(file_name, file_name || chr(1) || lpad(CAST(row_no AS VARCHAR), 12, '0')) AS first_file_name,
   CAST(arg_min(row_no, file_name || chr(1) || lpad(CAST(row_no AS VARCHAR), 12, '0')) AS INTEGER) AS first_row_no,
   PostingId, count(*) AS copies, count(DISTINCT file_name) AS files
@@ -478,6 +505,16 @@ FROM priced WHERE area_amount > 0 GROUP BY location""",
     "priced",
 )
 
+RENT_PER_SQM_TREND_SQL = _with(
+    """SELECT location, CAST(year(scrape_date) AS INTEGER) AS year, CAST(month(scrape_date) AS INTEGER) AS month,
+  count(DISTINCT id) AS listings, count(*) AS versions, median(price_amount / area_amount) AS median_price_per_sqm
+FROM (
+  SELECT DISTINCT id, scrape_date, location, price_amount, area_amount FROM staged
+  WHERE id IS NOT NULL AND currency = '€' AND price_amount > 0 AND area_amount > 0
+) GROUP BY ALL""",
+    "staged",
+)
+
 TOP_EXPENSIVE_PER_LOCATION_SQL = _with(
     """SELECT location, CAST(rank AS INTEGER) AS rank, id, price_amount, area_amount FROM (
   SELECT location, id, price_amount, area_amount,
@@ -599,6 +636,9 @@ def by_job() -> dict[str, str]:
         "posting_date_renewals": POSTING_DATE_RENEWALS_SQL,
         "daily_listing_activity": DAILY_LISTING_ACTIVITY_SQL,
         "stale_listings": STALE_LISTINGS_SQL,
+        "listing_duration_histogram": LISTING_DURATION_HISTOGRAM_SQL,
+        "listing_history": LISTING_HISTORY_SQL,
+        "rent_per_sqm_trend": RENT_PER_SQM_TREND_SQL,
         "duplicate_raw_rows": DUPLICATE_RAW_ROWS_SQL,
         "landing_file_audit": LANDING_FILE_AUDIT_SQL,
         "dim_additional_tags": DIM_ADDITIONAL_TAGS_SQL,

@@ -85,15 +85,28 @@ def daily_listing_activity(spark: SparkSession, tables: str) -> DataFrame:
     return out.select("scrape_date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("records", "listings", "new_listings")])
 
 
-def stale_listings(spark: SparkSession, tables: str) -> DataFrame:
-    """Current listings not seen by the scraper for two weeks or more."""
-    cur = listings.current_postings_frame(spark, tables)
-    rec = _dated_records(spark, tables).where(F.col("PostingId").isNotNull())
-    seen = rec.groupBy(F.col("PostingId").alias("id")).agg(F.max("scrape_date").alias("last_seen"))
+def _sightings(spark: SparkSession, tables: str) -> DataFrame:
+    """Per listing: current location and price, first and last scrape day, and days without a sighting since."""
+    rec = _versions(spark, tables).withColumn("price_amount", text.price_amount("Price"))
+    current = F.max_by(F.struct("Location", "price_amount"), F.struct(*listings.VERSION_ORDER))
+    seen = rec.groupBy(F.col("PostingId").alias("id")).agg(current.alias("current"), F.min("scrape_date").alias("first_seen"), F.max("scrape_date").alias("last_seen"))
     # The reference day is a scalar subquery: one aggregate, evaluated once, not joined.
     ref_day = read_table(spark, tables, "landing_files").select(F.max("scrape_date")).scalar()
-    out = cur.join(seen, "id").withColumn("days_unseen", F.datediff(ref_day, F.col("last_seen")))
-    return out.where(F.col("days_unseen") >= STALE_AFTER_DAYS).select("id", "location", "price_amount", "last_seen", "days_unseen")
+    return seen.select(
+        "id", F.col("current.Location").alias("location"), "current.price_amount", "first_seen", "last_seen", F.datediff(ref_day, F.col("last_seen")).alias("days_unseen")
+    )
+
+
+def stale_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """Current listings not seen by the scraper for two weeks or more."""
+    return _sightings(spark, tables).where(F.col("days_unseen") >= STALE_AFTER_DAYS).drop("first_seen")
+
+
+def listing_duration_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    """Per current location and days between first and last sighting: listings, and those probably withdrawn since."""
+    days = F.datediff("last_seen", "first_seen").alias("days")
+    withdrawn = F.count_if(F.col("days_unseen") >= STALE_AFTER_DAYS)
+    return _sightings(spark, tables).groupBy("location", days).agg(F.count(F.lit(1)).alias("listings"), withdrawn.alias("withdrawn"))
 
 
 def approx_distinct_listings_by_location(spark: SparkSession, tables: str) -> DataFrame:
@@ -117,6 +130,24 @@ def rent_per_sqm_by_location(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def rent_per_sqm_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Per location and scrape month: median rent per square metre over every version seen, replaced ones included.
+
+    Repeated records and re-deliveries of one scrape day count once. The exact median keeps
+    the distinct rents per square metre of a group with their counts, not its rows.
+    """
+    parsed = _versions(spark, tables).select(
+        "PostingId", "scrape_date", F.col("Location").alias("location"),
+        text.price_amount("Price").alias("price_amount"), text.currency("Price").alias("currency"), text.area_amount("Area").alias("area_amount"),
+    )
+    seen = parsed.where(priced() & (F.col("area_amount") > 0)).drop("currency").distinct()
+    return seen.groupBy("location", F.year("scrape_date").alias("year"), F.month("scrape_date").alias("month")).agg(
+        F.count_distinct("PostingId").alias("listings"),
+        F.count(F.lit(1)).alias("versions"),
+        F.median(F.col("price_amount") / F.col("area_amount")).alias("median_price_per_sqm"),
+    )
+
+
 def rent_quantiles_by_location(spark: SparkSession, tables: str) -> DataFrame:
     """Rent quartiles per location and posting month from current priced listings.
 
@@ -180,29 +211,16 @@ def flag_counts_by_location(spark: SparkSession, tables: str) -> DataFrame:
 def tag_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
     """Listings that ever had each pair of listed 'other' amenities together.
 
-    Each listing's set of listed tags becomes a bit mask; masks are counted
-    (at most 2^n of them for n tags), and only then expanded into the pairs
-    each mask holds. The pair expansion is bounded by the vocabulary.
+    Equal sets of listed tags are counted before they are expanded into pairs, so
+    the expansion is bounded by the vocabulary, not by the number of listings.
     """
-    vocab = listings.vocabulary(spark, tables).of_kind("other")
-    names = sorted({t.name for t in vocab})
-    if len(names) > 62:
-        raise ValueError("tag_cooccurrence packs one bit per tag in a bigint")
-    bits = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "other_tag_name string, bit int")
+    listed = read_table(spark, tables, "tag_vocabulary").where(F.col("tag_kind") == "other").select(F.col("tag_name").alias("other_tag_name"))
     bridge = listings.bridge_frame(spark, tables, "other").where(F.col("posting_id").isNotNull())
-    tagged = bridge.join(F.broadcast(bits), "other_tag_name")
-    masks = tagged.groupBy("posting_id").agg(F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), bit)")).alias("mask"))
-    per_mask = masks.groupBy("mask").agg(F.count(F.lit(1)).alias("n"))
-    pairs = F.array(
-        *[
-            F.struct(F.lit(a).alias("tag_a"), F.lit(b).alias("tag_b"), F.lit((1 << i) | (1 << j)).cast("bigint").alias("bits"))
-            for i, a in enumerate(names)
-            for j, b in enumerate(names)
-            if i < j
-        ]
-    )
-    held = per_mask.select("n", F.inline(F.filter(pairs, lambda p: (F.col("mask").bitwiseAND(p["bits"])) == p["bits"])))
-    return held.groupBy("tag_a", "tag_b").agg(F.sum("n").alias("listings"))
+    sets = bridge.join(listed, "other_tag_name", "left_semi").groupBy("posting_id").agg(F.array_sort(F.collect_set("other_tag_name")).alias("tags"))
+    counted = sets.groupBy("tags").agg(F.count(F.lit(1)).alias("n"))
+    first = counted.select("n", "tags", F.posexplode("tags").alias("i", "tag_a"))
+    pairs = first.select("n", "tag_a", F.explode(F.slice("tags", F.col("i") + 2, F.size("tags"))).alias("tag_b"))
+    return pairs.groupBy("tag_a", "tag_b").agg(F.sum("n").alias("listings"))
 
 
 def _bridges_with_kind(spark: SparkSession, tables: str) -> DataFrame:
@@ -257,12 +275,13 @@ def unparsed_values_report(spark: SparkSession, tables: str) -> DataFrame:
 def duplicate_raw_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of two or more records with identical content (20 columns and any extra ones).
 
-    Grouping compares NULL equal to NULL and text exactly; partial
-    aggregation collapses copies of a hot listing inside each map task.
+    Rows are grouped by a digest of their JSON form, so that no description is
+    shuffled: NULL equals NULL and text compares exactly.
     """
     raw = read_table(spark, tables, "raw_postings")
     content = [c for c in raw.columns if c not in ("file_name", "row_no")]
-    groups = raw.groupBy(*content).agg(
+    groups = raw.groupBy(F.sha2(F.to_json(F.struct(*content)), 256).alias("digest")).agg(
+        F.first("PostingId").alias("PostingId"),
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("file_name").alias("files"),
         F.min(F.struct("file_name", "row_no")).alias("first"),

@@ -27,6 +27,9 @@ JOBS = {
     "posting_date_renewals": reports.posting_date_renewals,
     "daily_listing_activity": reports.daily_listing_activity,
     "stale_listings": reports.stale_listings,
+    "listing_duration_histogram": reports.listing_duration_histogram,
+    "listing_history": listings.listing_history,
+    "rent_per_sqm_trend": reports.rent_per_sqm_trend,
     "duplicate_raw_rows": reports.duplicate_raw_rows,
     "landing_file_audit": reports.landing_file_audit,
     "dim_additional_tags": listings.dim_additional_tags,
