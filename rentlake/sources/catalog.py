@@ -63,21 +63,21 @@ def register_table(
     sql = f"CREATE TABLE {sql_ident(name)}{cols} USING {fmt}"
     if options:
         sql += " OPTIONS (" + ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in options.items()) + ")"
-    sql += f" LOCATION {sql_string(location)}"
     if comment:
         sql += f" COMMENT {sql_string(comment)}"
     if properties:
         props = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in properties.items())
         sql += f" TBLPROPERTIES ({props})"
     key = (spark.sparkContext.applicationId, name)
-    if _registered.get(key) == sql and spark.catalog.tableExists(name):
-        # Same definition: only new files in the folder need to become visible.
+    if schema is not None and _registered.get(key) == sql and spark.catalog.tableExists(name):
+        # Same columns: readers move from the old folder to the new one without a gap.
+        spark.sql(f"ALTER TABLE {sql_ident(name)} SET LOCATION {sql_string(location)}")
         spark.catalog.refreshTable(name)
         return
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_ident(db)}")
     spark.sql(f"DROP TABLE IF EXISTS {sql_ident(name)}")
     spark.sql(f"DROP VIEW IF EXISTS {sql_ident(name)}")
-    spark.sql(sql)
+    spark.sql(f"{sql} LOCATION {sql_string(location)}")
     _registered[key] = sql
 
 

@@ -23,10 +23,12 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rentlake.operators import latest_per_key, upsert
 from rentlake.plans import silver
@@ -34,7 +36,6 @@ from rentlake.plans.schema import FILE_NAME, RECORD_SEQ, SILVER_COLUMNS, TAG_SOU
 from rentlake.sources import files
 from rentlake.sources.catalog import register_table
 from rentlake.streaming.ingest import BronzePaths, stream_bronze
-from rentlake.streaming.upsert import VersionedTable
 
 SILVER_LABELS = {"quality": "silver", "layer": "silver"}
 # Within one staged micro-batch: the later delivery wins, then the later file, then the later record.
@@ -88,15 +89,26 @@ def read_state(spark: SparkSession, paths: SilverPaths, before: int | None = Non
     loc = state_location(paths, before)
     if loc is None:
         return spark.createDataFrame([], staged_schema(spark))
-    return spark.read.parquet(loc)
+    return spark.read.schema(staged_schema(spark)).parquet(loc)
 
 
-def staged_schema(spark: SparkSession):
+@lru_cache(maxsize=1)
+def staged_schema(spark: SparkSession) -> StructType:
+    """Columns and types of the current listings."""
     empty = spark.createDataFrame([], bronze_schema())
     return silver.clean_postings(empty).schema
 
 
+def bridge_schema(kind: str) -> StructType:
+    return StructType().add("posting_id", "long").add(f"{kind}_tag_id", "string").add(f"{kind}_tag_name", "string")
+
+
+def dimension_schema(kind: str) -> StructType:
+    return StructType().add(f"{kind}_tag_name", "string").add(f"{kind}_tag_slug", "string").add(f"{kind}_tag_id", "string")
+
+
 def _write_once(df: DataFrame, parent: str, name: str) -> None:
+    """Write a folder that appears complete or not at all."""
     target = f"{parent}/{name}"
     files.make_dirs(parent)
     tmp = f"{parent}/_tmp-{name}-{uuid.uuid4().hex[:8]}"
@@ -110,35 +122,26 @@ def upsert_batch(spark: SparkSession, staged: DataFrame, batch_id: int, paths: S
     if files.exists(f"{paths.state}/{name}"):
         register_current(spark, paths)
         return
-    staged = staged.persist()
-    try:
-        m = staged.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(~F.coalesce(F.expr(silver.PRICE_RULES["valid_price"]), F.lit(False))).alias("valid_price_failed"),
-            F.count_if(F.col("id").isNull()).alias("null_ids"),
-        ).first()
-        if m["null_ids"]:
-            held = staged.where(F.col("id").isNull()).select(FILE_NAME, RECORD_SEQ, F.lit("null_id").alias("reason"))
-            if not files.exists(f"{paths.quarantine}/b{batch_id:010d}"):
-                _write_once(held, paths.quarantine, f"b{batch_id:010d}")
-        # The log goes first: a replay that finds the version has its log too.
-        files.write_json(
-            f"{paths.batches}/b{batch_id:010d}.json",
-            {"batch_id": batch_id, "rows": m["rows"], "failed": m["valid_price_failed"], "null_ids": m["null_ids"]},
-        )
-        incoming = latest_per_key(staged, ["id"], BATCH_ORDER).select(*SILVER_COLUMNS)
-        current = read_state(spark, paths, before=batch_id).select(*SILVER_COLUMNS)
-        state = upsert(current, incoming, ["id"], ["silver_processed_timestamp"])
-        _write_once(state, paths.state, name)
-    finally:
-        staged.unpersist()
+    found = staged.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~F.coalesce(F.expr(silver.PRICE_RULES["valid_price"]), F.lit(False))).alias("failed"),
+        F.count_if(F.col("id").isNull()).alias("null_ids"),
+    ).first()
+    if found["null_ids"] and not files.exists(f"{paths.quarantine}/b{batch_id:010d}"):
+        held = staged.where(F.col("id").isNull()).select(FILE_NAME, RECORD_SEQ, F.lit("null_id").alias("reason"))
+        _write_once(held, paths.quarantine, f"b{batch_id:010d}")
+    # The log goes first: a replay that finds the version has its log too.
+    files.write_json(f"{paths.batches}/b{batch_id:010d}.json", {"batch_id": batch_id, **found.asDict()})
+    incoming = latest_per_key(staged, ["id"], BATCH_ORDER).select(*SILVER_COLUMNS)
+    current = read_state(spark, paths, before=batch_id).select(*SILVER_COLUMNS)
+    _write_once(upsert(current, incoming, ["id"], ["silver_processed_timestamp"]), paths.state, name)
     register_current(spark, paths)
 
 
 def register_current(spark: SparkSession, paths: SilverPaths) -> None:
     loc = state_location(paths)
     if loc is not None:
-        register_table(spark, "silver.postings", loc, "Current listings, one row per id (SCD type 1).", SILVER_LABELS)
+        register_table(spark, "silver.postings", loc, "Current listings, one row per id (SCD type 1).", SILVER_LABELS, schema=staged_schema(spark))
 
 
 def ensure_target(spark: SparkSession, paths: SilverPaths) -> None:
@@ -148,7 +151,7 @@ def ensure_target(spark: SparkSession, paths: SilverPaths) -> None:
     initial = f"{paths.state}/initial"
     if not files.exists(initial):
         _write_once(spark.createDataFrame([], staged_schema(spark)), paths.state, "initial")
-    register_table(spark, "silver.postings", initial, "Current listings, one row per id (SCD type 1).", SILVER_LABELS)
+    register_table(spark, "silver.postings", initial, "Current listings, one row per id (SCD type 1).", SILVER_LABELS, schema=staged_schema(spark))
 
 
 def start_upsert(spark: SparkSession, bronze: BronzePaths, paths: SilverPaths, max_files: int | None = None) -> StreamingQuery:
@@ -176,18 +179,18 @@ def start_bridge(spark: SparkSession, bronze: BronzePaths, paths: SilverPaths, k
 
 
 def merge_dimension_batch(spark: SparkSession, rows: DataFrame, batch_id: int, paths: SilverPaths, kind: str) -> None:
-    """Add the distinct ``kind`` tag names of one bronze micro-batch to a new dimension version, once.
+    """Add the ``kind`` tag names that one bronze micro-batch brings for the first time.
 
-    Bronze only grows, so the distinct names over all of it are the previous
-    version's names plus this batch's: each refresh reads the new rows and the
-    small dimension, never the whole history.
+    Bronze only grows, so a name once seen stays: each refresh reads the new rows and the
+    small dimension, never the whole history, and mostly finds nothing to write. A replayed
+    batch finds its names already there.
     """
-    table = VersionedTable(paths.dimension(kind))
-    if table.has(batch_id):
-        return
-    names = silver.tag_dimension(rows, kind)
-    previous = table.read(spark, names.schema, before=batch_id)
-    table.write(previous.unionByName(names).distinct(), batch_id)
+    folder, name = paths.dimension(kind), f"{kind}_tag_name"
+    files.make_dirs(folder)
+    known = spark.read.schema(dimension_schema(kind)).option("recursiveFileLookup", "true").parquet(folder).select(F.col(name).alias("known"))
+    new = silver.tag_dimension(rows, kind).join(known, F.col(name).eqNullSafe(F.col("known")), "left_anti")
+    if not new.isEmpty():
+        _write_once(new, folder, f"b{batch_id:010d}")
 
 
 def append_bridge_batch(rows: DataFrame, batch_id: int, paths: SilverPaths, kind: str) -> None:
@@ -224,23 +227,14 @@ def start_silver(spark: SparkSession, bronze: BronzePaths, paths: SilverPaths) -
 
 
 def register_tags(spark: SparkSession, paths: SilverPaths) -> None:
-    """Show the bridges, also while empty, and the newest dimensions in the catalog."""
-    empty = spark.createDataFrame([], bronze_schema())
+    """Show the bridges and dimensions, also while empty, in the catalog."""
     for kind in TAG_SOURCE:
-        folder = paths.bridge_batches(kind)
-        files.make_dirs(folder)
-        register_table(
-            spark, f"silver.postings_{kind}_tags", folder, f"Posting to '{kind}' tag occurrences.", SILVER_LABELS,
-            schema=silver.tag_bridge(empty, kind).schema, options={"recursiveFileLookup": "true"},
-        )
-        dim = dimension_location(paths, kind)
-        if dim is not None:
-            register_table(spark, f"silver.dim_{kind}_tags", dim, f"Distinct raw '{kind}' tag names with slug and id.", SILVER_LABELS)
-
-
-def dimension_location(paths: SilverPaths, kind: str) -> str | None:
-    """Folder of the newest version of the ``kind`` dimension, if any."""
-    return VersionedTable(paths.dimension(kind)).location()
+        for name, folder, schema, comment in (
+            (f"silver.postings_{kind}_tags", paths.bridge_batches(kind), bridge_schema(kind), f"Posting to '{kind}' tag occurrences."),
+            (f"silver.dim_{kind}_tags", paths.dimension(kind), dimension_schema(kind), f"Distinct raw '{kind}' tag names with slug and id."),
+        ):
+            files.make_dirs(folder)
+            register_table(spark, name, folder, comment, SILVER_LABELS, schema=schema, options={"recursiveFileLookup": "true"})
 
 
 def run(query: StreamingQuery) -> None:
