@@ -5,17 +5,17 @@ view that analysts query and that recomputes on every read. The same text
 runs over DataFrames (registered under fresh temporary names) for batch jobs
 and tests, so there is one definition of the view, not two.
 
-Plan shape: the calendar, bounded by its date range, is broadcast; the two
-flag pivots are one partially aggregated shuffle each on ``posting_id``,
-filtered to vocabulary names first; the current listings come out of a
-per-id operator already partitioned on ``id``, so the two left joins reuse
-that partitioning.
+Plan shape: the calendar, bounded by its date range, is broadcast. The stored
+view pivots each bridge in one partially aggregated shuffle on ``posting_id``,
+filtered to vocabulary names first; batch jobs bring the flags of both kinds in
+one table instead, made in one scan. The current listings come out of a per-id
+operator already partitioned on ``id``, so the left joins reuse that partitioning.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,27 +47,31 @@ def _flags_subquery(kind: str, bridge: str, entries: list[tuple[str, str]]) -> s
   )"""
 
 
-def fact_postings_sql(vocab: Vocabulary, postings: str, additional_bridge: str, other_bridge: str, calendar: str) -> str:
-    """SQL text of the fact view over the named tables or views.
+def _fact_sql(vocab: Vocabulary, postings: str, calendar: str, flag_tables: Mapping[str, Sequence[str]]) -> str:
+    """SQL text of the fact view; ``flag_tables`` maps a table of flags per ``posting_id`` to its kinds of tags.
 
     One row per current listing whose posting date lies in the calendar (an
     inner join, so NULL and out-of-range dates drop out); 20 listing columns,
     7 calendar attributes and one 1-or-NULL flag per published vocabulary tag.
     """
-    add = vocab.published_entries("additional")
-    oth = vocab.published_entries("other")
     listing = []
     for c in FACT_LISTING_COLUMNS:
         listing.append("to_date(p.posting_datetime) AS posting_date" if c == "posting_date" else f"p.{c}")
     cal = [f"c.{c}" for c in FACT_CALENDAR_COLUMNS]
-    flags = [f"ad.{sql_ident(col)}" for _, col in add] + [f"ot.{sql_ident(col)}" for _, col in oth]
+    flags = [f"f{i}.{sql_ident(col)}" for i, kinds in enumerate(flag_tables.values()) for kind in kinds for _, col in vocab.published_entries(kind)]
+    joins = "\n".join(f"LEFT JOIN {table} f{i} ON p.id = f{i}.posting_id" for i, table in enumerate(flag_tables))
     select = ",\n  ".join(listing + cal + flags)
     return f"""SELECT /*+ BROADCAST(c) */
   {select}
 FROM {sql_ident(postings)} p
 JOIN {sql_ident(calendar)} c ON to_date(p.posting_datetime) = c.date
-LEFT JOIN {_flags_subquery("additional", additional_bridge, add)} ad ON p.id = ad.posting_id
-LEFT JOIN {_flags_subquery("other", other_bridge, oth)} ot ON p.id = ot.posting_id"""
+{joins}"""
+
+
+def fact_postings_sql(vocab: Vocabulary, postings: str, additional_bridge: str, other_bridge: str, calendar: str) -> str:
+    """SQL text of the fact view over the named tables or views, with flags from the two bridges."""
+    bridges = {"additional": additional_bridge, "other": other_bridge}
+    return _fact_sql(vocab, postings, calendar, {_flags_subquery(kind, bridge, vocab.published_entries(kind)): [kind] for kind, bridge in bridges.items()})
 
 
 def slice_sql(vocab: Vocabulary, fact: str, location: str) -> str:
@@ -94,13 +98,12 @@ def fact_postings(
     spark: SparkSession,
     vocab: Vocabulary,
     postings: DataFrame,
-    additional_bridge: DataFrame,
-    other_bridge: DataFrame,
+    flags: DataFrame,
     calendar: DataFrame,
 ) -> DataFrame:
-    """The fact view over DataFrames (current listings, both bridges, calendar)."""
-    frames = {"postings": postings, "additional": additional_bridge, "other": other_bridge, "calendar": calendar}
-    return run_over(spark, frames, lambda n: fact_postings_sql(vocab, n["postings"], n["additional"], n["other"], n["calendar"]))
+    """The fact view over DataFrames (current listings, flags per ``posting_id``, calendar)."""
+    frames = {"postings": postings, "flags": flags, "calendar": calendar}
+    return run_over(spark, frames, lambda n: _fact_sql(vocab, n["postings"], n["calendar"], {n["flags"]: ["additional", "other"]}))
 
 
 def location_slices(fact: DataFrame, slices: Slices) -> DataFrame:

@@ -10,6 +10,8 @@ store or publish something do so in the catalog and return what they stored.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -231,22 +233,19 @@ def current_tags_bridge(spark: SparkSession, tables: str) -> DataFrame:
 
 def fact_frame(spark: SparkSession, tables: str) -> DataFrame:
     """The fact view over batch DataFrames, without storing anything."""
-    return gold.fact_postings(
-        spark,
-        vocabulary(spark, tables),
-        current_postings_frame(spark, tables),
-        bridge_frame(spark, tables, "additional"),
-        bridge_frame(spark, tables, "other"),
-        silver.calendar(spark, *FACT_CALENDAR),
-    )
+    vocab = vocabulary(spark, tables)
+    flags = silver.tag_flags(read_table(spark, tables, "raw_postings"), vocab.published())
+    return gold.fact_postings(spark, vocab, current_postings_frame(spark, tables), flags, silver.calendar(spark, *FACT_CALENDAR))
 
 
 def publish_gold(spark: SparkSession, tables: str) -> list[str]:
     """Store silver from the raw records and publish the fact view and its slices."""
-    save_table(current_postings_frame(spark, tables), "silver.postings", "Current listings, one row per id (SCD type 1).", SILVER_LABELS)
+    steps = [(current_postings_frame(spark, tables), "silver.postings", "Current listings, one row per id (SCD type 1).")]
     for kind in ("additional", "other"):
-        save_table(bridge_frame(spark, tables, kind), f"silver.postings_{kind}_tags", f"Posting to '{kind}' tag occurrences.", SILVER_LABELS)
-    save_table(silver.calendar(spark, *FACT_CALENDAR), "silver.calendar", "Calendar dimension.", SILVER_LABELS)
+        steps.append((bridge_frame(spark, tables, kind), f"silver.postings_{kind}_tags", f"Posting to '{kind}' tag occurrences."))
+    steps.append((silver.calendar(spark, *FACT_CALENDAR), "silver.calendar", "Calendar dimension."))
+    with ThreadPoolExecutor() as pool:  # the tables don't depend on each other
+        list(pool.map(lambda step: save_table(*step, SILVER_LABELS), steps))
     return gold.publish(
         spark,
         vocabulary(spark, tables),
@@ -339,11 +338,5 @@ def fact_from_records(spark: SparkSession, records: DataFrame, order: list[str],
     ``order`` columns (sequence first) that rank versions of one listing.
     """
     staged = silver.clean_postings(records, "ingest_datetime", keep=order)
-    return gold.fact_postings(
-        spark,
-        vocab,
-        silver.current_postings(staged, order),
-        silver.tag_bridge(records, "additional"),
-        silver.tag_bridge(records, "other"),
-        silver.calendar(spark, *calendar_bounds),
-    )
+    flags = silver.tag_flags(records, vocab.published())
+    return gold.fact_postings(spark, vocab, silver.current_postings(staged, order), flags, silver.calendar(spark, *calendar_bounds))

@@ -8,7 +8,7 @@ stateless projections and explodes).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,6 +96,17 @@ def tag_bridge(bronze: DataFrame, kind: str) -> DataFrame:
     return exploded.select("posting_id", text.tag_key(name).alias(f"{kind}_tag_id"), name)
 
 
+def tag_flags(bronze: DataFrame, flags: Mapping[str, Sequence[tuple[str, str]]]) -> DataFrame:
+    """One row per posting id: 1 or NULL in a column per tag, whether any of its records ever had it.
+
+    ``flags`` maps a kind of tag to its (tag name, column) pairs. One scan and one partially
+    aggregated shuffle, without a row per tag.
+    """
+    lists = bronze.select(F.col("PostingId").alias("posting_id"), *[tags.tag_list(TAG_SOURCE[kind]).alias(kind) for kind in flags])
+    had = [F.max(F.when(F.array_contains(kind, tag), 1)).alias(column) for kind, pairs in flags.items() for tag, column in pairs]
+    return lists.groupBy("posting_id").agg(*had)
+
+
 def tag_dimension(bronze: DataFrame, kind: str) -> DataFrame:
     """Distinct raw tag names of ``kind`` over all of bronze, with slug and id.
 

@@ -61,8 +61,12 @@ class Vocabulary:
         """(tag name, fact column) for the tags of ``kind`` that the fact view shows."""
         return [(t.name, t.fact_column) for t in self.of_kind(kind) if t.fact_column is not None]
 
+    def published(self) -> dict[str, list[tuple[str, str]]]:
+        """The published entries of both kinds."""
+        return {kind: self.published_entries(kind) for kind in ("additional", "other")}
+
     def fact_flag_columns(self) -> list[str]:
-        return [c for kind in ("additional", "other") for _, c in self.published_entries(kind)]
+        return [c for entries in self.published().values() for _, c in entries]
 
     def names_df(self, spark, kind: str) -> DataFrame:
         return spark.createDataFrame([(t.name,) for t in self.of_kind(kind)], "tag_name string")

@@ -26,6 +26,12 @@ def test_fact_view_plan(spark, tables):
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_fact_flags_take_one_scan(spark, tables):
+    plan = listings.fact_frame(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Relation" in line and "Additional#" in line]
+    assert len(scans) == 2  # one for the current listings, one for all flags
+
+
 def test_latest_per_key_limits_before_the_shuffle(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, 2, "b")], "k int, seq int, v string")
     plan = plan_of(latest_per_key(df, ["k"], ["seq"]))
