@@ -7,7 +7,8 @@ tasks give equal text equal names without exchanging a dictionary, and a symbol
 on a few neighbouring words only. Every window of words thus holds the same inner
 symbols wherever it occurs. One of them, the one with the smallest name on the highest
 level, is the window's anchor; neighbouring windows mostly share theirs, and travel to
-the comparison as one row under the anchor's name.
+the comparison as one row under the anchor's name. Windows are equal if their 64-bit
+hashes are; the anchor's name only brings them together, so that 32 bits do for it.
 """
 
 from __future__ import annotations
@@ -18,14 +19,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
-from rentlake.llm.words import chunks, list_column, mix, shingle_hashes, span_hashes, split_words
+from rentlake.llm.words import byte_spans, chunks, mix, shingle_hashes, span_hashes, split_words
 
 ROUNDS = 2
 _NO_ID = np.iinfo(np.int64).max
-_ANCHORS = "key long, doc long, version int, start int, tails array<int>, repeated int"
-_REPEATS = "doc long, version int, start int, stop int"
+#: Pairs of 32-bit numbers share a column, as these rows are most of what travels: ``name`` is the anchor's name and the
+#: text's version, ``place`` the number of repeated windows and the first window's word. ``windows`` has eight bytes for each hash.
+_ANCHORS = "doc long, name long, place long, windows binary"
+_REPEATS = "doc long, version int, span long"
 
 
 class _Symbols:
@@ -136,11 +139,12 @@ def _find_anchors(window: int):
                 rows = np.flatnonzero(cut)
                 count = np.diff(np.concatenate([rows, [len(here)]]))
                 key = np.where(known[rows], mix(whole[rows] + docs[rows].astype(np.uint64)), span_hashes(stream, low[rows], high[rows] + 1))
+                size_of = np.concatenate([[0], np.cumsum(np.where(known[rows], 0, count) * 8)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(key.view(np.int64)), pa.array(docs[rows]), pa.array(versions[of[rows]]), pa.array(start[rows].astype(np.int32)),
-                    list_column((whole[~known] >> np.uint64(32)).astype(np.uint32).view(np.int32), np.where(known[rows], 0, count), pa.int32()),
-                    pa.array(np.where(known[rows], count, 0).astype(np.int32)),
-                ], ["key", "doc", "version", "start", "tails", "repeated"])
+                    pa.array(docs[rows]), pa.array((key.view(np.int64) >> 32 << 32) | versions[of[rows]].view(np.uint32)),
+                    pa.array((np.where(known[rows], count, 0) << 32) | start[rows]),
+                    pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(size_of), pa.py_buffer(whole[~known])]),
+                ], ["doc", "name", "place", "windows"])
 
     return run
 
@@ -156,13 +160,14 @@ def _find_repeats(window: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key, doc, version, start, repeated = (batch.column(c).to_numpy() for c in ("key", "doc", "version", "start", "repeated"))
-            tails = batch.column("tails")
-            count = np.diff(tails.offsets.to_numpy())
+            doc, both, place = (batch.column(c).to_numpy() for c in ("doc", "name", "place"))
+            key, version = both >> 32, both.astype(np.int32)
+            repeated, start = place >> 32, place & 0xFFFFFFFF
+            raw, bounds = byte_spans(batch.column("windows"))
+            name, count = raw.view(np.uint64), np.diff(bounds) // 8
             row = np.repeat(np.arange(len(key)), count)
             first = np.cumsum(count) - count
             at = start[row] + np.arange(len(row)) - first[row]
-            name = mix(key.view(np.uint64)[row] + mix(tails.flatten().to_numpy().view(np.uint32).astype(np.uint64)))
             all_names, all_docs = np.concatenate([seen[0], name]), np.concatenate([seen[1], doc[row]])
             later = _later_copies(all_names, all_docs)
             of_last = np.concatenate([np.full(len(seen[0]), len(row) == 0 or key[0] == key[-1]), key[row] == key[-1]])
@@ -181,23 +186,41 @@ def _find_repeats(window: int):
             head = np.flatnonzero(cut)
             tail = np.concatenate([head[1:], [len(out_row)]]) - 1
             yield pa.RecordBatch.from_arrays([
-                pa.array(doc[out_row[head]]), pa.array(version[out_row[head]]), pa.array(begin[head].astype(np.int32)), pa.array(stop[tail].astype(np.int32)),
-            ], ["doc", "version", "start", "stop"])
+                pa.array(doc[out_row[head]]), pa.array(version[out_row[head]]), pa.array((begin[head] << 32) | stop[tail]),
+            ], ["doc", "version", "span"])
 
     return run
 
 
+@F.arrow_udf(BinaryType())
+def _packed(texts: pa.Array) -> pa.Array:
+    """Each text compressed, after its length in eight bytes; texts travel so."""
+    codec = pa.Codec("zstd", compression_level=9)
+    raw = (x.as_py().encode() if x.is_valid else None for x in texts)
+    return pa.array([None if x is None else len(x).to_bytes(8, "little") + codec.compress(x, asbytes=True) for x in raw], pa.binary())
+
+
+def _unpack(packed: pa.Array) -> list[bytes | None]:
+    codec = pa.Codec("zstd")
+    values = (x.as_py() for x in packed)
+    return [None if x is None else codec.decompress(x[8:], int.from_bytes(x[:8], "little"), asbytes=True) for x in values]
+
+
+@F.arrow_udf(StringType())
+def _unpacked(packed: pa.Array) -> pa.Array:
+    return pa.array(_unpack(packed), pa.binary()).cast(pa.string())
+
+
 @F.arrow_udf(StructType().add("n_words", "long").add("n_removed", "long").add("kept", "string"))
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut(packed: pa.Array, spans: pa.Array) -> pa.Array:
     """Each text without the words in its spans, the rest joined by single spaces."""
     totals, removed, kept = [], [], []
-    for text, cuts in zip(texts, spans):
-        raw = (text.as_py() or "").encode()
-        words = raw.split()
+    for text, cuts in zip(_unpack(packed), spans):
+        words = (text or b"").split()
         gone = np.zeros(len(words) + 1, np.int64)
         if cuts.is_valid and len(cuts.values):
-            np.add.at(gone, cuts.values.field("start").to_numpy(), 1)
-            np.add.at(gone, cuts.values.field("stop").to_numpy(), -1)
+            np.add.at(gone, cuts.values.to_numpy() >> 32, 1)
+            np.add.at(gone, cuts.values.to_numpy() & 0xFFFFFFFF, -1)
             words = [w for w, g in zip(words, np.cumsum(gone)[:-1].tolist()) if not g]
         totals.append(len(gone) - 1)
         removed.append(len(gone) - 1 - len(words))
@@ -213,11 +236,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, doc_id: str = "d
     texts have no words. Rows with the same id never remove each other's words, and a null
     id counts as larger than any other. Columns named like the three results are replaced.
     """
-    source = docs.select(F.struct("*").alias("row"), F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")).withColumn("version", F.hash("text"))
-    anchors = source.select("doc", "version", "text").mapInArrow(_find_anchors(window), _ANCHORS)
-    spans = anchors.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(_find_repeats(window), _REPEATS)
-    spans = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans")).withColumnRenamed("version", "of_version")
-    joined = source.withColumn("doc", F.coalesce("doc", F.lit(_NO_ID))).join(spans.withColumnRenamed("doc", "of_doc"), (F.col("doc") == F.col("of_doc")) & (F.col("version") == F.col("of_version")), "left")
     results = ("n_words", "n_removed", "kept")
-    kept = joined.select("row", _cut("text", "spans").alias("result"))
-    return kept.select(*(F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in results), "result.*")
+    others = [c for c in docs.columns if c.lower() not in (*results, text.lower())]
+    source = docs.select(F.struct(F.lit(0), *others).alias("row"), F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")).withColumn("version", F.hash("text"))
+    anchors = source.select("doc", "version", "text").mapInArrow(_find_anchors(window), _ANCHORS)
+    anchor = F.shiftright("name", 32)
+    spans = anchors.repartition(anchor).sortWithinPartitions(anchor, "doc").mapInArrow(_find_repeats(window), _REPEATS)
+    spans = spans.groupBy("doc", "version").agg(F.collect_list("span").alias("spans")).select(F.col("doc").alias("of_doc"), F.col("version").alias("of_version"), "spans")
+    source = source.select("row", F.coalesce("doc", F.lit(_NO_ID)).alias("doc"), "version", _packed("text").alias("packed"))
+    joined = source.join(spans, (F.col("doc") == F.col("of_doc")) & (F.col("version") == F.col("of_version")), "left")
+    kept = joined.select("row", "packed", _cut("packed", "spans").alias("result"))
+    columns = [F.col("row")[c].alias(c) if c in others else _unpacked("packed").alias(c) for c in docs.columns if c.lower() not in results]
+    return kept.select(*columns, "result.*")

@@ -89,8 +89,8 @@ class Words:
 
 
 def byte_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a text column without nulls, and each text's offset in them."""
-    texts = texts.cast(pa.large_string())
+    """The bytes of a text or binary column without nulls, and each value's offset in them."""
+    texts = texts.cast(pa.large_binary() if pa.types.is_binary(texts.type) else pa.large_string())
     at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     raw = np.frombuffer(data, np.uint8)[at[0] : at[-1]] if data is not None and at[-1] > at[0] else np.zeros(0, np.uint8)

@@ -62,6 +62,12 @@ def test_odd_rows(spark):
     check(spark, [(2, "word " * 3 + " ".join(map(str, range(60_000)))), (1, " ".join(map(str, range(100, 50_000))))])
 
 
+def test_windows_with_half_a_hash_in_common(spark):
+    same = "one two three four five six seven eight nine ten eleven twelve"
+    pairs = [("n57351", "n256158"), ("n314088", "n509886"), ("n326838", "n572588")]  # the upper 32 bits of their windows' hashes agree
+    check(spark, [(i, f"{same} {word}") for i, word in enumerate(w for pair in pairs for w in pair)])
+
+
 def test_clashing_columns_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b", "x", 5, "k")], "doc_id long, text string, doc string, n_words int, spans string")
     assert remove_repeated_passages(docs).columns == ["doc_id", "text", "doc", "spans", "n_words", "n_removed", "kept"]
