@@ -2,8 +2,9 @@
 
 A page becomes a tree. Every block of text passes points for its length and its commas to
 its parent, half to the next element up, a third to the one above. An element's points are
-discounted by the share of its text that lies in links. The best element is the main
-container; siblings that do nearly as well, or are plain paragraphs, are kept with it.
+discounted by the share of its text that lies in links. The best element marks the
+article: the whole ``article`` or ``main`` around it is kept, or where the page has none,
+all that stands beside it and isn't mostly links.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ BLOCKS = frozenset("address article aside blockquote body caption dd details div
 DROPPED = frozenset("head script style noscript template nav footer aside form button select textarea iframe svg canvas object dialog menu title".split())
 #: Words in class, id or role that name something other than the article.
 DROPPED_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer header login menu modal nav navbar navigation newsletter notice pagination popup promo related reply replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: With one of these, a name says what surrounds the article, as in ``with-sidebar``.
+MODIFIERS = frozenset("has no not with without".split())
 #: Open elements that end where one of the given kind starts.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: A search for an element to end stops at these.
@@ -30,12 +33,13 @@ SCOPES = frozenset("html body article section main div td th table ul ol dl bloc
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "parts", "points", "chars", "linked", "dropped")
+    __slots__ = ("tag", "parent", "parts", "points", "chars", "linked", "dropped", "doubtful")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.parts: list[_Element | str] = []
         self.points, self.chars, self.linked = 0.0, 0, 0
+        self.doubtful = False  # dropped unless it holds most of the page's text
 
 
 class _Tree(HTMLParser):
@@ -44,6 +48,7 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.here = _Element("html", None)
+        self.doubtful: list[_Element] = []
 
     def _end(self, tags: frozenset[str] | set[str], scopes: frozenset[str] = frozenset()) -> None:
         element = self.here
@@ -63,9 +68,13 @@ class _Tree(HTMLParser):
             self._end(CLOSED_BY[tag], frozenset({"ul", "ol", "dl", "table", "tr", "select"}) - CLOSED_BY[tag])
         if tag != "head" and self.here.tag == "head" and tag in BLOCKS:
             self.here = self.here.parent
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().replace("-", " ").replace("_", " ").split()}
+        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()} if tag not in ("article", "main") else set()
         hidden = any(k == "hidden" for k, _ in attrs)
-        element = _Element(tag, self.here, tag in DROPPED or hidden or bool(named & DROPPED_NAMES and tag not in ("article", "main")) or (tag == "header" and not self._within("article")))
+        element = _Element(tag, self.here, tag in DROPPED or hidden or bool(names & DROPPED_NAMES) or (tag == "header" and not self._within("article")))
+        parts = [set(n.replace("_", "-").split("-")) for n in names]
+        if not element.dropped and any(p & DROPPED_NAMES and not p & MODIFIERS for p in parts):
+            element.doubtful = True
+            self.doubtful.append(element)
         self.here.parts.append(element)
         if tag not in VOID:
             self.here = element
@@ -105,6 +114,18 @@ def _walk(root: _Element) -> Iterator[tuple[_Element, str | None, bool]]:
                     stack.append((part, None, True))
 
 
+def _text_size(root: _Element) -> int:
+    return sum(len(text.strip()) for _, text, _ in _walk(root) if text is not None)
+
+
+def _drop_doubtful(tree: _Tree) -> None:
+    """Drop what a part of its name tells to be no article, unless it holds two thirds of the page's text."""
+    if tree.doubtful:
+        total = _text_size(tree.root)
+        for element in tree.doubtful:
+            element.dropped = 3 * _text_size(element) < 2 * total
+
+
 def _blocks(root: _Element) -> Iterator[tuple[_Element, str]]:
     """The page's blocks of text with the element that holds each."""
     words: list[str] = []
@@ -148,17 +169,39 @@ def _score(root: _Element) -> list[_Element]:
     return elements
 
 
+def _article(best: _Element) -> list[_Element]:
+    """What belongs to the best element's article, in page order."""
+    around = [best]
+    while around[-1].parent is not None:
+        around.append(around[-1].parent)
+    for tag in ("article", "main"):
+        if whole := [e for e in around if e.tag == tag]:
+            return whole[-1:]
+    if best.parent is None:
+        return [best]
+    kept, line = [], None
+    for part in best.parent.parts:
+        if isinstance(part, _Element) and part.dropped:
+            continue
+        block = isinstance(part, _Element) and part.tag in BLOCKS
+        if line is None or block:  # text and inline elements between two blocks are one line
+            line = _Element("div", None)
+            kept.append(line)
+        line.parts.append(part)
+        line.chars += len(part.strip()) if isinstance(part, str) else part.chars
+        line.linked += 0 if isinstance(part, str) else part.linked
+        line = None if block else line
+    return [e for e in kept if best in e.parts or 2 * e.linked < e.chars]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by single spaces; empty if the page has none."""
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
-    elements = _score(tree.root)
-    best = max(elements, key=lambda e: e.points)
-    kept = [best]
-    if best.parent is not None:
-        kept = [e for e in best.parent.parts if isinstance(e, _Element) and not e.dropped and (e is best or e.points >= max(10, best.points / 5) or (e.tag == "p" and e.chars > 80 and e.linked * 4 < e.chars))]
-    return " ".join(block for element in kept for _, block in _blocks(element))
+    _drop_doubtful(tree)
+    best = max(_score(tree.root), key=lambda e: e.points)
+    return " ".join(block for element in _article(best) for _, block in _blocks(element))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

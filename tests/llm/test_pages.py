@@ -13,6 +13,15 @@ def test_article_without_surroundings():
     assert main_text(html) == f"Title & more {LONG}Boldly said so Short. Unclosed <b> cell next"
 
 
+def test_whole_article_is_kept():
+    parts = f"<h1>Title</h1><section>{f'<p>{LONG * 3}</p>' * 8}</section><section><p>Last words.</p></section>"
+    whole = " ".join(["Title", *[(LONG * 3).strip()] * 8, "Last words."])
+    assert main_text(f"<article>{parts}</article><div><p>{LONG}</p></div>") == whole
+    assert main_text(f"<div>{parts}<ul><li><a href='/'>More</a></ul></div>") == whole
+    for name in ("with-sidebar", "no-comments", "layout-sidebar-left"):
+        assert main_text(f"<div class='{name}'>{parts}<div class='comment-list'><p>{LONG}</p></div></div>") == whole
+
+
 def test_odd_pages(spark):
     assert [main_text(x) for x in (None, "", "plain  text", "<p>one", "</div></p><b>x", "<nav><p>menu</nav>", "<" * 50)] == ["", "", "plain text", "one", "x", "", "<" * 50]
     assert main_text("<div>" * 3000 + "deep" + "</div>" * 3000) == "deep"
