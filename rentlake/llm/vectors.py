@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +37,11 @@ def _unit(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _buckets(unit: np.ndarray) -> np.ndarray:
-    """Each vector's bucket in every table."""
+    """Each vector's bucket in every table; vectors of different lengths never share one."""
     rng = np.random.default_rng(97)
     directions = rng.standard_normal((unit.shape[1], TABLES * DIRECTIONS))
     steps = np.floor((unit @ directions + rng.uniform(0, WIDTH, TABLES * DIRECTIONS)) / WIDTH).astype(np.int64).view(np.uint64).reshape(len(unit), TABLES, DIRECTIONS)
-    out = np.tile(np.arange(TABLES, dtype=np.uint64), (len(unit), 1))
+    out = np.tile(np.arange(TABLES, dtype=np.uint64) + np.uint64(TABLES * unit.shape[1]), (len(unit), 1))
     for i in range(DIRECTIONS):
         out = mix(out * np.uint64(1_000_003) + steps[:, :, i])
     return out
@@ -48,10 +49,13 @@ def _buckets(unit: np.ndarray) -> np.ndarray:
 
 def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        unit, rows = _unit(batch.column("vector"))
-        if len(rows):
-            name = np.repeat(batch.column("class").to_numpy()[rows], TABLES)
-            yield pa.RecordBatch.from_arrays([pa.array(_buckets(unit).view(np.int64).ravel()), pa.array(name)], ["bucket", "class"])
+        sizes = pc.list_value_length(batch.column("vector"))
+        for size in pc.unique(sizes):
+            part = batch.filter(pc.equal(sizes, size))
+            unit, rows = _unit(part.column("vector"))
+            if len(rows):
+                name = np.repeat(part.column("class").to_numpy()[rows], TABLES)
+                yield pa.RecordBatch.from_arrays([pa.array(_buckets(unit).view(np.int64).ravel()), pa.array(name), pa.array(np.full(len(name), unit.shape[1], np.int32))], ["bucket", "class", "size"])
 
 
 def _compare(least: float):
@@ -91,7 +95,7 @@ def _compare(least: float):
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Vectors are linked if their cosine in double precision is at least ``cosine``. Null, zero
+    Vectors of the same length are linked if their cosine in double precision is at least ``cosine``. Null, zero
     and empty vectors and those with null or non-finite parts link with nothing. Rows with the
     same id count as separate vectors; null ids never name a component of others.
     """
@@ -100,14 +104,14 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, vec_id: str
     rows = rows.withColumn("class", F.when(~bad, F.xxhash64("vector")))
     # Equal vectors are one class; they link with each other as well.
     classes = checkpointed(rows.where("class is not null").groupBy("class").agg(F.count("*").alias("copies"), F.first("vector").alias("vector")))
-    filed = classes.select("class", "vector").mapInArrow(_file, "bucket long, class long")
+    filed = classes.select("class", "vector").mapInArrow(_file, "bucket long, class long, size int")
     sizes = filed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = filed.join(sizes, "bucket").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")).withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
     members = checkpointed(members)
     bins = max(1, members.where("blocks = 1").count() // BLOCK)
-    # Small buckets share a bin. Every pair of a large bucket's blocks meets once, under the smaller and the larger number.
+    # Small buckets of equally long vectors share a bin. Every pair of a large bucket's blocks meets once, under the smaller and the larger number.
     home = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("bucket"), F.lit(bins))).otherwise(F.col("bucket"))
-    members = members.withColumn("home", F.struct((F.col("blocks") == 1).alias("small"), home.alias("name")))
+    members = members.withColumn("home", F.struct((F.col("blocks") == 1).alias("small"), "size", home.alias("name")))
     pairs = members.select("home", "bucket", "class", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     pairs = pairs.select("home", "bucket", "class", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), (F.col("block") <= F.col("other")).alias("left"))
     found = checkpointed(pairs.join(classes, "class").groupBy("home", "i", "j").applyInArrow(_compare(cosine), "class long, links long, to long"))

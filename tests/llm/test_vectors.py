@@ -25,3 +25,9 @@ def test_links_and_components(spark):
     assert np.mean([found[i].component_id == c for i, c in zip(ids, label)]) > 0.99
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
     assert all((found[i].n_links, found[i].kept) == (0, True) for i in range(-9, -3))
+
+
+def test_vectors_of_several_lengths(spark):
+    rows = [(10 * size + i, [1.0 + i / 100] + [float(k) for k in range(1, size)]) for size in (3, 5, 8) for i in range(3)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (2, i // 10 * 10) for i, _ in rows}
