@@ -22,7 +22,7 @@ from rentlake.llm.words import BYTE_CODE, Spans, byte_spans, chunks
 Q = 10
 #: A passage is this many bytes of an item, or the whole item if that is shorter, and may have this share of edits.
 PASSAGE, EDITS = 100, 0.06
-#: Items shorter than this say too little to call a document contaminated.
+#: Items shorter than this count only where they stand word for word, as edits could make them anything.
 SHORTEST = 40
 BAND = 16
 #: Benchmark text that one search holds; a larger benchmark is searched in several parts.
@@ -71,11 +71,36 @@ class _Index:
         self.grams, self.place, self.item = grams[order], place[order], item[place[order]]
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.grams >> np.uint64(42)] = True
+        short = np.flatnonzero((size > 0) & (size < SHORTEST))
+        names = Spans(BYTE_CODE[self.raw]).hashes(self.begin[short], self.stop[short])
+        order = np.argsort(names, kind="stable")
+        self.short, self.names, self.sizes = short[order], names[order], np.unique(size[short])
+
+    def _whole(self, raw: np.ndarray, at: np.ndarray, found: list[dict[int, int]]) -> None:
+        """Add the short items that stand in the texts as whole words."""
+        if not len(self.short) or not len(raw):
+            return
+        edge = np.zeros(len(raw) + 1, bool)
+        edge[at] = True
+        space = raw == 0x20
+        starts = np.flatnonzero(~space & (edge[:-1] | np.concatenate([[True], space[:-1]])))
+        ends = edge | np.append(space, True)
+        limit = at[np.searchsorted(at, starts, "right")]
+        spans = Spans(BYTE_CODE[raw])
+        for size in self.sizes.tolist():
+            begin = starts[starts + size <= limit]
+            begin = begin[ends[begin + size]]
+            names = spans.hashes(begin, begin + size)
+            low, high = (np.searchsorted(self.names, names, side) for side in ("left", "right"))
+            for i in np.flatnonzero(high > low).tolist():
+                text = int(np.searchsorted(at, begin[i], "right")) - 1
+                found[text].update((int(self.ids[k]), 0) for k in self.short[low[i] : high[i]])
 
     def search(self, texts: pa.Array) -> list[dict[int, int]]:
         """Per text the items with a passage in it and the edits of the first one found."""
         found: list[dict[int, int]] = [{} for _ in range(len(texts))]
         raw, at = byte_spans(_plain(texts))
+        self._whole(raw, at, found)
         if len(raw) < Q or not len(self.grams):
             return found
         starts = np.arange(len(raw) - Q + 1)
@@ -115,7 +140,8 @@ def benchmark_passages(benchmark: DataFrame, item_id: str = "item_id", text: str
     """A column function from text to the benchmark items with a passage in it: ``item_id`` and ``edits``.
 
     The benchmark is the query set of the search: its parts of at most ``PART_BYTES`` go to
-    the tasks one by one. Null, empty and very short items match nothing, as do null texts.
+    the tasks one by one. Items under ``SHORTEST`` bytes match as whole words without edits.
+    Null and empty items match nothing, as do null texts.
     """
     items = benchmark.where(F.col(item_id).isNotNull() & F.col(text).isNotNull()).select(F.col(item_id).cast("long"), text)
     parts: list[tuple[list[int], list[str]]] = [([], [])]
