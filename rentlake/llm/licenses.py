@@ -86,7 +86,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, doc_
     telling = sorted(set().union(*map(_telling_words, templates.values())))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where(reduce(Column.__or__, [F.contains(F.lower("text"), F.lit(w)) for w in telling]))
     rows = rows.select("doc_id", _words(F.col("text")).alias("words")).select("doc_id", _shingles(F.col("words")).alias("shingles"))
-    masks = [*map(Random(BANDS).getrandbits, [62] * BANDS)]
+    masks = [m - 2**63 for m in map(Random(BANDS).getrandbits, [64] * BANDS)]
     rows = rows.select("doc_id", "shingles", *(_hashed(m).alias(f"band{i}") for i, m in enumerate(masks)))
     found = []
     for size in sorted({len(n["shingles"]) for n in notices}):
