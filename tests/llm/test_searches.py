@@ -47,13 +47,13 @@ def test_edited_passages_are_found(spark):
 def test_notices_are_found_whole_texts_over(spark):
     filler = " ".join(f"word{i}" for i in range(3000))
     docs = [(i, f"{filler}\n{t.upper()}\n{filler}") for i, t in enumerate(TEMPLATES.values())]
-    docs += [(20, filler + " license"), (21, None), (22, ""), (23, "Released under the"), (24, "Released under\n the MIT  license"), (24, "Released under\n the MIT  license")]
-    docs += [(25, TEMPLATES["BSD"].replace("modification", "changes"))]
+    docs += [(120, filler + " license"), (121, None), (122, ""), (123, "Released under the"), (124, "Released under\n the MIT  license"), (124, "Released under\n the MIT  license")]
+    docs += [(125, TEMPLATES["BSD"].replace("modification", "changes"))]
     found = find_licenses(spark.createDataFrame(docs, "doc_id long, text string").withColumn("words", F.lit(1))).collect()
     names = {}
     for r in found:
         names.setdefault(r.doc_id, []).append(r.license)
     for i, name in enumerate(TEMPLATES):
         assert name in names[i]
-    assert set(names) == {*range(len(TEMPLATES)), 24} and names[24] == ["MIT", "MIT"]
+    assert set(names) == {*range(len(TEMPLATES)), 124} and names[124] == ["MIT", "MIT"]
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
