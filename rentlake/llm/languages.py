@@ -3,6 +3,7 @@
 Each language has a probability for every piece of a fixed public vocabulary, learned from
 all texts labelled with it. A word's likelihood is the sum over all ways to build it from
 pieces, found by a forward pass over its bytes. A text's is the product over its words.
+Words are runs of letters and marks, of any length.
 """
 
 from __future__ import annotations
@@ -17,49 +18,81 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentlake.llm.tokens import pieces, rank_file
-from rentlake.llm.words import BYTE_CODE, Spans, Words, chunks, lowered, span_hashes, split_words
+from rentlake.llm.words import BYTE_CODE, Spans, Words, chunks, span_hashes, split_words
 
-LONGEST_PIECE = 6
-#: Longer words are scored by their first bytes; the rest of such a string says little about a language.
-LONGEST_WORD = 32
+#: Likelihoods are rescaled after so many bytes, before they leave the range of a double.
+RESCALED = 16
 #: Added to every piece's count, so that an unseen piece is unlikely but possible.
 SMOOTHING = 0.5
 UNKNOWN = "und"
 CACHED_WORDS = 500_000
 
 
-def _vocabulary(ranks: bytes) -> np.ndarray:
-    """Sorted hashes of the vocabulary's short pieces without white space, every single byte included."""
-    short = {p.strip() for p in pieces(ranks) if len(p.strip()) <= LONGEST_PIECE} | {bytes([i]) for i in range(256)}
-    short = sorted(p for p in short if p and len(p.split()) == 1)
-    stops = np.cumsum([len(p) for p in short])
-    codes = BYTE_CODE[np.frombuffer(b"".join(short), np.uint8)]
-    return np.unique(span_hashes(codes, np.concatenate([[0], stops[:-1]]), stops))
+def _vocabulary(ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of all beginnings of the pieces that words can hold, and which are pieces; every single byte is one."""
+    whole = {p.strip() for p in pieces(ranks)}
+    whole = {p for p in whole if p and all(97 <= b <= 122 or b >= 128 for b in p)} | {bytes([i]) for i in range(256)}
+    parts = sorted({p[:i] for p in whole for i in range(1, len(p) + 1)})
+    stops = np.cumsum([len(p) for p in parts])
+    codes = BYTE_CODE[np.frombuffer(b"".join(parts), np.uint8)]
+    names = span_hashes(codes, np.concatenate([[0], stops[:-1]]), stops)
+    order = np.argsort(names)
+    return names[order], np.array([p in whole for p in parts])[order]
 
 
-def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    _, where, of = np.unique(words.hashes, return_index=True, return_inverse=True)
-    return words.starts[where], np.minimum(words.stops[where], words.starts[where] + LONGEST_WORD), of
+def _letters(texts: pa.Array) -> pa.Array:
+    """Lower-case texts with all but letters and their marks as spaces."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"[^\pL\pM]+", " ")
 
 
-def _pieces_at(words: Words, starts, stops, vocabulary):
-    """All pieces in some words: for each end and length, the words that have one there, and its number."""
+def _pieces_in(words: Words, starts: np.ndarray, stops: np.ndarray, vocabulary: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
+    """All pieces in some words: the word, the place in it, the length and the piece's number."""
+    names, whole = vocabulary
     spans = Spans(BYTE_CODE[words.raw])
-    # Most substrings are no pieces: a small table of leading hash bits tells before the search.
-    maybe = np.zeros(1 << 20, bool)
-    maybe[vocabulary >> np.uint64(44)] = True
-    for end in range(1, LONGEST_WORD + 1):
-        open_ = np.flatnonzero(stops - starts >= end)
-        if not len(open_):
-            return
-        for length in range(1, min(end, LONGEST_PIECE) + 1):
-            stop = starts[open_] + end
-            name = spans.hashes(stop - length, stop)
-            likely = np.flatnonzero(maybe[name >> np.uint64(44)])
-            name = name[likely]
-            piece = np.minimum(np.searchsorted(vocabulary, name), len(vocabulary) - 1)
-            found = vocabulary[piece] == name
-            yield end, length, open_[likely[found]], piece[found]
+    # Most substrings begin no piece: a small table of leading hash bits tells before the search.
+    maybe = np.zeros(1 << 22, bool)
+    maybe[names >> np.uint64(42)] = True
+    size = stops - starts
+    word = np.repeat(np.arange(len(size)), size)
+    place = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)
+    found, length = [], 0
+    while len(word):
+        length += 1
+        at = starts[word] + place
+        name = spans.hashes(at, at + length)
+        likely = np.flatnonzero(maybe[name >> np.uint64(42)])
+        piece = np.minimum(np.searchsorted(names, name[likely]), len(names) - 1)
+        same = names[piece] == name[likely]
+        piece, likely = piece[same], likely[same]
+        word, place = word[likely], place[likely]
+        full = whole[piece]
+        found.append((word[full], place[full], np.full(int(full.sum()), length), piece[full]))
+        longer = place + length < size[word]
+        word, place = word[longer], place[longer]
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int),) * 4
+
+
+def _likelihoods(words: Words, starts: np.ndarray, stops: np.ndarray, vocabulary: tuple[np.ndarray, np.ndarray], chances: np.ndarray) -> np.ndarray:
+    """The logarithm of each word's likelihood in every language, over all its segmentations."""
+    word, place, length, piece = _pieces_in(words, starts, stops, vocabulary)
+    size = stops - starts
+    base = np.cumsum(size + 1) - size - 1
+    forward, scale = np.zeros((int((size + 1).sum()), chances.shape[1])), np.zeros((len(size), chances.shape[1]))
+    forward[base] = 1
+    order = np.argsort(place, kind="stable")
+    begin, piece = (base[word] + place)[order], piece[order]
+    end = begin + length[order]
+    steps = np.searchsorted(place[order], np.arange(int(size.max(initial=0)) + 1))
+    ahead, open_ = np.arange(int(length.max(initial=0))), np.arange(len(size))
+    for i, (a, b) in enumerate(zip(steps[:-1].tolist(), steps[1:].tolist())):
+        if i and i % RESCALED == 0:
+            open_ = open_[size[open_] > i]
+            by = forward[base[open_] + i]
+            scale[open_] += np.log(by)
+            row, step = np.nonzero(i + ahead <= size[open_][:, None])
+            forward[base[open_][row] + i + step] /= by[row]
+        forward[end[a:b]] += forward[begin[a:b]] * chances[piece[a:b]]
+    return np.log(forward[base + size]) + scale
 
 
 def _count_pieces(ranks: bytes):
@@ -67,17 +100,16 @@ def _count_pieces(ranks: bytes):
         vocabulary, total = _vocabulary(ranks), {}
         for batch in batches:
             for part in chunks(batch, "text"):
-                words = split_words(lowered(part.column("text")))
+                words = split_words(_letters(part.column("text")))
                 text = words.text_of_word()
-                starts, stops, of = _distinct(words)
+                _, where, of = np.unique(words.hashes, return_index=True, return_inverse=True)
                 langs = part.column("lang").dictionary_encode()
                 lang = langs.indices.to_numpy()[text]
-                weight = np.zeros((len(langs.dictionary), len(starts)))
+                weight = np.zeros((len(langs.dictionary), len(where)))
                 np.add.at(weight, (lang, of), 1)
-                found = [(word, piece) for _, _, word, piece in _pieces_at(words, starts, stops, vocabulary)]
-                word, piece = (np.concatenate(x) for x in zip(*found or [(np.zeros(0, int), np.zeros(0, int))]))
+                word, _, _, piece = _pieces_in(words, words.starts[where], words.stops[where], vocabulary)
                 for i, name in enumerate(langs.dictionary.to_pylist()):
-                    total[name] = total.get(name, 0) + np.bincount(piece, weight[i, word], len(vocabulary))
+                    total[name] = total.get(name, 0) + np.bincount(piece, weight[i, word], len(vocabulary[0]))
         for name, counts in total.items():
             at = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(counts[at])], ["lang", "piece", "n"])
@@ -93,10 +125,10 @@ def learn_languages(docs: DataFrame, tokenizer_dir: str | None = None) -> dict[s
     ranks = rank_file(tokenizer_dir)
     counts = docs.where("lang is not null and text is not null").select("lang", "text").mapInArrow(_count_pieces(ranks), "lang string, piece long, n double")
     table = counts.groupBy("lang", "piece").agg(F.sum("n").alias("n")).toArrow()
-    size, model = len(_vocabulary(ranks)), {}
+    (_, whole), model = _vocabulary(ranks), {}
     for lang in sorted(table.column("lang").unique().to_pylist()):
         own = table.filter(pc.equal(table.column("lang"), lang))
-        seen = np.full(size, SMOOTHING)
+        seen = np.where(whole, SMOOTHING, 0)
         seen[own.column("piece").to_numpy()] += own.column("n").to_numpy()
         model[lang] = seen / seen.sum()
     return model
@@ -122,16 +154,10 @@ def identify_languages(model: dict[str, np.ndarray], tokenizer_dir: str | None =
                 if not names:
                     out += [(UNKNOWN, 0.0)] * len(texts)
                     continue
-                words = split_words(lowered(texts))
+                words = split_words(_letters(texts))
                 hashes, where, of = np.unique(words.hashes, return_index=True, return_inverse=True)
                 new = ~np.isin(hashes, known)
-                starts, stops = words.starts[where[new]], words.stops[where[new]]
-                stops = np.minimum(stops, starts + LONGEST_WORD)
-                forward = np.zeros((LONGEST_WORD + 1, len(starts), len(names)))
-                forward[0] = 1
-                for end, length, word, piece in _pieces_at(words, starts, stops, vocabulary):
-                    forward[end, word] += forward[end - length, word] * chances[piece]
-                likely = np.log(np.maximum(forward[stops - starts, np.arange(len(starts))], 1e-300))
+                likely = _likelihoods(words, words.starts[where[new]], words.stops[where[new]], vocabulary, chances)
                 if len(known) > CACHED_WORDS:
                     keep = np.isin(known, hashes)
                     known, values = known[keep], values[keep]
