@@ -19,8 +19,8 @@ from rentlake.llm.words import Words, chunks, lowered, mix, split_words
 BITS = 20
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 4.0, 0.1
 EPOCHS = 6
-#: Training rows at most, chosen by a hash of their text; a shard trains on about ``SHARD_ROWS`` of them.
-MAX_ROWS, SHARD_ROWS = 40_000, 10_000
+#: Training rows at most, chosen by a hash of their text.
+MAX_ROWS = 40_000
 
 
 def _features(words: Words) -> list[np.ndarray]:
@@ -36,13 +36,15 @@ def _features(words: Words) -> list[np.ndarray]:
     return np.split(keys & ((1 << BITS) - 1), first[1:-1])
 
 
-def _train(rows: pa.Table) -> pa.Table:
-    """Weights and bias (at -1) of one shard, after a few passes in a fixed order."""
-    rows = rows.combine_chunks().sort_by("order")
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weights and bias (at -1) after a few passes over the rows in their order; only their features are kept."""
     examples = []
-    for batch in rows.to_batches():
+    for batch in batches:
         for part in chunks(batch, "text"):
-            examples += zip(_features(split_words(lowered(part.column("text")))), part.column("label").to_pylist())
+            features = (f.astype(np.int32) for f in _features(split_words(lowered(part.column("text")))))
+            examples += zip(features, part.column("label").to_pylist())
+    if not examples:
+        return
     z, n, bias = np.zeros(1 << BITS), np.zeros(1 << BITS), 0.0
 
     def weights(at) -> np.ndarray:
@@ -59,20 +61,20 @@ def _train(rows: pa.Table) -> pa.Table:
             bias -= 0.02 * error
     w = weights(slice(None))
     at = np.flatnonzero(w)
-    return pa.table({"feature": np.append(at, -1), "weight": np.append(w[at], bias)}, pa.schema([("feature", pa.int64()), ("weight", pa.float64())]))
+    yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)), pa.array(np.append(w[at], bias))], ["feature", "weight"])
 
 
 def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic") -> dict[int, float]:
-    """The non-zero weights, averaged over shards, from rows with a 0/1 label and a text.
+    """The non-zero weights of one model, learned from rows with a 0/1 label and a text.
 
     Of more than ``MAX_ROWS`` rows, an unbiased choice by text hash is used. Without any
     labelled row the model is empty and gives every text 0.
     """
     rows = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"), F.xxhash64(text).alias("order"))
-    n = rows.count()
-    share, shards = MAX_ROWS / max(n, MAX_ROWS), -(-min(n, MAX_ROWS) // SHARD_ROWS) or 1
-    rows = rows.where(F.pmod(F.xxhash64("order"), F.lit(1_000_000)) < int(share * 1_000_000)).withColumn("shard", F.pmod("order", F.lit(shards)))
-    weights = rows.groupBy("shard").applyInArrow(_train, "feature long, weight double").groupBy("feature").agg((F.sum("weight") / shards).alias("weight"))
+    share = MAX_ROWS / max(rows.count(), MAX_ROWS)
+    rows = rows.where(F.pmod(F.xxhash64("order"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # One task learns from the bounded choice: a weight averaged over several models would shrink with their number.
+    weights = rows.repartition(1).sortWithinPartitions("order", "label").mapInArrow(_train, "feature long, weight double")
     return {r["feature"]: r["weight"] for r in weights.collect()}  # at most one row per hash value
 
 
