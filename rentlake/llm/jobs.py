@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.llm import contamination, languages, licenses, near_duplicates, packing, pages, substrings, toxicity, vectors
+from rentlake.llm import contamination, languages, licenses, near_duplicates, packing, pages, quality, substrings, toxicity, vectors
 from rentlake.sources.catalog import read_table
 
 
@@ -65,3 +65,8 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with a license notice, and which."""
     return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of each document, and whether it and its source pass the rules."""
+    return quality.judge_documents(read_table(spark, folder, "documents").select("doc_id", "source", "text")).drop("source")
