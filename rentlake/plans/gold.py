@@ -5,11 +5,10 @@ view that analysts query and that recomputes on every read. The same text
 runs over DataFrames (registered under fresh temporary names) for batch jobs
 and tests, so there is one definition of the view, not two.
 
-Plan shape: the calendar, bounded by its date range, is broadcast. The stored
-view pivots each bridge in one partially aggregated shuffle on ``posting_id``,
-filtered to vocabulary names first; batch jobs bring the flags of both kinds in
-one table instead, made in one scan. The current listings come out of a per-id
-operator already partitioned on ``id``, so the left joins reuse that partitioning.
+Plan shape: the calendar, bounded by its date range, is broadcast. Flags of both
+kinds come from one table with a row per listing, so no read of the view goes through
+the history of tags. The current listings come out of a per-id
+operator already partitioned on ``id``, so the left join reuses that partitioning.
 """
 
 from __future__ import annotations
@@ -20,35 +19,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlake.functions.names import sql_ident, sql_string
 from rentlake.plans.schema import FACT_CALENDAR_COLUMNS, FACT_LISTING_COLUMNS
 from rentlake.plans.vocabulary import Slices, Vocabulary
 
 
-def sql_string(value: str) -> str:
-    """A Spark SQL string literal holding ``value`` exactly."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def sql_ident(name: str) -> str:
-    """A quoted identifier; dotted names are quoted part by part."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
-
-
-def _flags_subquery(kind: str, bridge: str, entries: list[tuple[str, str]]) -> str:
-    name = f"{kind}_tag_name"
-    aggs = ",\n      ".join(f"MAX(CASE WHEN {name} = {sql_string(tag)} THEN 1 END) AS {sql_ident(col)}" for tag, col in entries)
-    names = ", ".join(sql_string(tag) for tag, _ in entries)
-    return f"""(
-    SELECT posting_id,
-      {aggs}
-    FROM {sql_ident(bridge)}
-    WHERE {name} IN ({names})
-    GROUP BY posting_id
-  )"""
-
-
-def _fact_sql(vocab: Vocabulary, postings: str, calendar: str, flag_tables: Mapping[str, Sequence[str]]) -> str:
-    """SQL text of the fact view; ``flag_tables`` maps a table of flags per ``posting_id`` to its kinds of tags.
+def fact_sql(vocab: Vocabulary, postings: str, flags: str, calendar: str) -> str:
+    """SQL text of the fact view over the named tables or views; ``flags`` has one row per ``posting_id``.
 
     One row per current listing whose posting date lies in the calendar (an
     inner join, so NULL and out-of-range dates drop out); 20 listing columns,
@@ -58,20 +35,12 @@ def _fact_sql(vocab: Vocabulary, postings: str, calendar: str, flag_tables: Mapp
     for c in FACT_LISTING_COLUMNS:
         listing.append("to_date(p.posting_datetime) AS posting_date" if c == "posting_date" else f"p.{c}")
     cal = [f"c.{c}" for c in FACT_CALENDAR_COLUMNS]
-    flags = [f"f{i}.{sql_ident(col)}" for i, kinds in enumerate(flag_tables.values()) for kind in kinds for _, col in vocab.published_entries(kind)]
-    joins = "\n".join(f"LEFT JOIN {table} f{i} ON p.id = f{i}.posting_id" for i, table in enumerate(flag_tables))
-    select = ",\n  ".join(listing + cal + flags)
+    select = ",\n  ".join(listing + cal + [f"f.{sql_ident(c)}" for c in vocab.fact_flag_columns()])
     return f"""SELECT /*+ BROADCAST(c) */
   {select}
 FROM {sql_ident(postings)} p
 JOIN {sql_ident(calendar)} c ON to_date(p.posting_datetime) = c.date
-{joins}"""
-
-
-def fact_postings_sql(vocab: Vocabulary, postings: str, additional_bridge: str, other_bridge: str, calendar: str) -> str:
-    """SQL text of the fact view over the named tables or views, with flags from the two bridges."""
-    bridges = {"additional": additional_bridge, "other": other_bridge}
-    return _fact_sql(vocab, postings, calendar, {_flags_subquery(kind, bridge, vocab.published_entries(kind)): [kind] for kind, bridge in bridges.items()})
+LEFT JOIN {sql_ident(flags)} f ON p.id = f.posting_id"""
 
 
 def slice_sql(vocab: Vocabulary, fact: str, location: str) -> str:
@@ -103,7 +72,7 @@ def fact_postings(
 ) -> DataFrame:
     """The fact view over DataFrames (current listings, flags per ``posting_id``, calendar)."""
     frames = {"postings": postings, "flags": flags, "calendar": calendar}
-    return run_over(spark, frames, lambda n: _fact_sql(vocab, n["postings"], n["calendar"], {n["flags"]: ["additional", "other"]}))
+    return run_over(spark, frames, lambda n: fact_sql(vocab, n["postings"], n["flags"], n["calendar"]))
 
 
 def location_slices(fact: DataFrame, slices: Slices) -> DataFrame:
@@ -118,26 +87,13 @@ def location_slices(fact: DataFrame, slices: Slices) -> DataFrame:
     return joined.select("slice_name", *fact.columns)
 
 
-def publish(spark: SparkSession, vocab: Vocabulary, slices: Slices, postings: str, additional_bridge: str, other_bridge: str, calendar: str, database: str = "gold") -> list[str]:
-    """Create or replace the catalog view ``<database>.fact_postings`` and one view per slice.
+def view_texts(vocab: Vocabulary, slices: Slices, postings: str, flags: str, calendar: str, database: str = "gold") -> dict[str, str]:
+    """SQL text of ``<database>.fact_postings`` and of one view per slice, by name, in the order to create them.
 
     The inputs must be catalog tables or views (a stored view cannot read a
-    temporary one). Returns the names of the published views.
+    temporary one). A view is resolved on every read, so it needs replacing only when its
+    text changes, not when its tables do.
     """
     fact = f"{database}.fact_postings"
-    views = {fact: fact_postings_sql(vocab, postings, additional_bridge, other_bridge, calendar)}
-    for location, suffix in slices.entries:
-        views[f"{database}.fact_postings_{suffix}"] = slice_sql(vocab, fact, location)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_ident(database)}")
-    for name, text in views.items():
-        # A view stores its text and is resolved on every read, so it only needs
-        # replacing when its definition changes, not when its tables are rebuilt.
-        if _published.get((spark.sparkContext.applicationId, name)) == text and spark.catalog.tableExists(name):
-            continue
-        spark.sql(f"CREATE OR REPLACE VIEW {sql_ident(name)} AS {text}")
-        _published[(spark.sparkContext.applicationId, name)] = text
-    return list(views)
-
-
-# Definitions published in this process, by application and view name.
-_published: dict[tuple[str, str], str] = {}
+    slice_views = {f"{database}.fact_postings_{suffix}": slice_sql(vocab, fact, location) for location, suffix in slices.entries}
+    return {fact: fact_sql(vocab, postings, flags, calendar)} | slice_views

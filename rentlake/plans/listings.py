@@ -21,7 +21,7 @@ from rentlake.operators import changes, latest_per_key, pivot_flags, quality_rep
 from rentlake.plans import gold, silver
 from rentlake.plans.schema import SILVER_PAYLOAD, STANDARD_COLUMNS, TAG_SOURCE, TYPED_COLUMNS
 from rentlake.plans.vocabulary import Slices, Vocabulary
-from rentlake.sources.catalog import new_location, read_table, save_table
+from rentlake.sources.catalog import new_location, publish_views, read_table, save_table
 from rentlake.sources.sizing import TARGET_FILE_BYTES, write_sized
 from rentlake.sources.rescue import rescue
 
@@ -240,21 +240,17 @@ def fact_frame(spark: SparkSession, tables: str) -> DataFrame:
 
 def publish_gold(spark: SparkSession, tables: str) -> list[str]:
     """Store silver from the raw records and publish the fact view and its slices."""
-    steps = [(current_postings_frame(spark, tables), "silver.postings", "Current listings, one row per id (SCD type 1).")]
-    for kind in ("additional", "other"):
-        steps.append((bridge_frame(spark, tables, kind), f"silver.postings_{kind}_tags", f"Posting to '{kind}' tag occurrences."))
-    steps.append((silver.calendar(spark, *FACT_CALENDAR), "silver.calendar", "Calendar dimension."))
+    vocab = vocabulary(spark, tables)
+    steps = [
+        (current_postings_frame(spark, tables), "silver.postings", "Current listings, one row per id (SCD type 1)."),
+        (silver.tag_flags(read_table(spark, tables, "raw_postings"), vocab.published()), "silver.listing_flags", "Flags of each listing, as any of its records had them."),
+        (silver.calendar(spark, *FACT_CALENDAR), "silver.calendar", "Calendar dimension."),
+    ]
     with ThreadPoolExecutor() as pool:  # the tables don't depend on each other
         list(pool.map(lambda step: save_table(*step, SILVER_LABELS), steps))
-    return gold.publish(
-        spark,
-        vocabulary(spark, tables),
-        slices(spark, tables),
-        "silver.postings",
-        "silver.postings_additional_tags",
-        "silver.postings_other_tags",
-        "silver.calendar",
-    )
+    views = gold.view_texts(vocab, slices(spark, tables), "silver.postings", "silver.listing_flags", "silver.calendar")
+    publish_views(spark, views)
+    return list(views)
 
 
 def fact_postings(spark: SparkSession, tables: str) -> DataFrame:

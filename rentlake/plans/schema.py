@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import LongType, IntegerType, StringType, StructField, StructType, TimestampType
+from collections.abc import Mapping
+
+from pyspark.sql.types import StructType
 
 # The 20 columns of a raw listing file, in the website's standard header order.
 STANDARD_COLUMNS = [
@@ -38,17 +40,21 @@ INGEST_DATETIME = "ingest_datetime"
 RECORD_SEQ = "record_seq"
 
 
-def bronze_schema() -> StructType:
-    """Stored bronze columns: the 20 standard ones, rescued values and lineage."""
-    type_of = {"bigint": LongType(), "int": IntegerType()}
-    fields = [StructField(c, type_of.get(TYPED_COLUMNS.get(c, ""), StringType())) for c in STANDARD_COLUMNS]
-    fields += [
-        StructField(RESCUED, StringType()),
-        StructField(FILE_NAME, StringType()),
-        StructField(INGEST_DATETIME, TimestampType()),
-        StructField(RECORD_SEQ, LongType()),
-    ]
-    return StructType(fields)
+# The fixed bronze types, by column.
+LANDING_TYPES = {c: TYPED_COLUMNS.get(c, "string") for c in STANDARD_COLUMNS}
+
+
+def column_schema(types: Mapping[str, str]) -> StructType:
+    """A schema from column names and SQL type names."""
+    schema = StructType()
+    for name, kind in types.items():
+        schema = schema.add(name, {"int": "integer", "bigint": "long"}.get(kind, kind))
+    return schema
+
+
+def bronze_schema(types: Mapping[str, str] = LANDING_TYPES) -> StructType:
+    """Stored bronze columns: those of the landing files, rescued values and lineage."""
+    return column_schema(types).add(RESCUED, "string").add(FILE_NAME, "string").add(INGEST_DATETIME, "timestamp").add(RECORD_SEQ, "long")
 
 
 BRONZE_COLUMNS = [*STANDARD_COLUMNS, RESCUED, FILE_NAME, INGEST_DATETIME]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rentlake.functions import dates, tags, text
+from rentlake.functions.names import sql_string
 from rentlake.operators.latest import latest_per_key
 from rentlake.plans.schema import CALENDAR_COLUMNS, SILVER_COLUMNS, TAG_SOURCE
 
@@ -103,7 +104,7 @@ def tag_flags(bronze: DataFrame, flags: Mapping[str, Sequence[tuple[str, str]]])
     aggregated shuffle, without a row per tag.
     """
     lists = bronze.select(F.col("PostingId").alias("posting_id"), *[tags.tag_list(TAG_SOURCE[kind]).alias(kind) for kind in flags])
-    had = [F.max(F.when(F.array_contains(kind, tag), 1)).alias(column) for kind, pairs in flags.items() for tag, column in pairs]
+    had = [F.expr(f"max(if(array_contains({kind}, {sql_string(tag)}), 1, null))").alias(column) for kind, pairs in flags.items() for tag, column in pairs]
     return lists.groupBy("posting_id").agg(*had)
 
 

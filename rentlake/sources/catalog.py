@@ -8,13 +8,15 @@ read is never overwritten. Dropping a catalog entry leaves its files alone.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rentlake.plans.gold import sql_ident, sql_string
+from rentlake.functions.names import sql_ident, sql_string
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,20 +71,50 @@ def register_table(
         props = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in properties.items())
         sql += f" TBLPROPERTIES ({props})"
     key = (spark.sparkContext.applicationId, name)
-    if schema is not None and _registered.get(key) == sql and spark.catalog.tableExists(name):
-        # Same columns: readers move from the old folder to the new one without a gap.
-        spark.sql(f"ALTER TABLE {sql_ident(name)} SET LOCATION {sql_string(location)}")
+    if schema is not None and _registered.get(key, ("", ""))[0] == sql and table_type(spark, name) not in (None, "VIEW"):
+        if _registered[key][1] != location:
+            # Same columns: readers move from the old folder to the new one without a gap.
+            spark.sql(f"ALTER TABLE {sql_ident(name)} SET LOCATION {sql_string(location)}")
         spark.catalog.refreshTable(name)
-        return
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_ident(db)}")
-    spark.sql(f"DROP TABLE IF EXISTS {sql_ident(name)}")
-    spark.sql(f"DROP VIEW IF EXISTS {sql_ident(name)}")
-    spark.sql(f"{sql} LOCATION {sql_string(location)}")
-    _registered[key] = sql
+    else:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_ident(db)}")
+        drop(spark, name)
+        spark.sql(f"{sql} LOCATION {sql_string(location)}")
+    _registered[key] = (sql, location)
+
+
+# Catalog definitions and folders set by this process, by application and table name.
+_registered: dict[tuple[str, str], tuple[str, str]] = {}
+
+
+def table_type(spark: SparkSession, name: str) -> str | None:
+    """``VIEW`` or the kind of table that the catalog has under a name; None if it has nothing."""
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
 
 
-# Catalog definitions made by this process, by application and table name.
-_registered: dict[tuple[str, str], str] = {}
+def drop(spark: SparkSession, name: str) -> None:
+    """Take a table or view out of the catalog; stored files stay."""
+    if kind := table_type(spark, name):
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {sql_ident(name)}")
+
+
+def publish_views(spark: SparkSession, views: Mapping[str, str]) -> None:
+    """Make catalog views of one database show the given queries, in order, unless they do already.
+
+    The first view carries a mark of all the queries, which is set last.
+    """
+    mark = hashlib.sha256(json.dumps(views).encode()).hexdigest()
+    first = next(iter(views))
+    database = first.split(".")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_ident(database)}")
+    present = {f"{database}.{r.viewName}" for r in spark.sql(f"SHOW VIEWS IN {sql_ident(database)}").collect()}
+    if present.issuperset(views) and table_properties(spark, first).get("definitions") == mark:
+        return
+    for name, query in views.items():
+        if name not in present:
+            drop(spark, name)  # a table may have the name
+        spark.sql(f"CREATE OR REPLACE VIEW {sql_ident(name)} AS {query}")
+    spark.sql(f"ALTER VIEW {sql_ident(first)} SET TBLPROPERTIES ('definitions' = '{mark}')")
 
 
 def save_table(

@@ -1,26 +1,17 @@
-"""Incremental silver: staged listings upserted by id, and tag bridges appended, from the bronze stream.
+"""Incremental silver: current listings, their flags, tag bridges and dimensions from new bronze batches.
 
-**Upsert without MERGE.** Plain Parquet has no keyed merge, so every staged
-micro-batch produces a new version of the current-state table:
-
-1. the batch's own latest row per id (version order: ingest time,
-   then file, then record position in the file);
-2. ``upsert`` of those rows into the previous version (incoming rows win
-   ties, older versions are ignored, NULL ids are quarantined, not merged);
-3. the result is written to a hidden temporary folder and renamed to
-   ``v<batch id>``; a batch whose version exists is a replay and is skipped.
-
-The previous version stays in place (for change feeds and for readers that
-are still on it). Rewriting the whole state per batch is the main cost of
-this design; see the notes on bucketing the state by id.
-
-**Bridges** are stateless explodes of bronze and use Spark's own file sink,
-whose commit log already makes them exactly-once across restarts.
+Every table takes the rows of a bronze batch once, under the batch's number, and writes no
+other rows (see ``streaming.merged``). Readers get the latest version of each listing and
+all flags it ever had; versions follow the order of delivery, so that a clock set back
+between two runs changes nothing. A batch that was stopped half-way is completed when it is
+repeated: each table skips what it holds.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
+import json
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import lru_cache
@@ -30,16 +21,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rentlake.operators import latest_per_key, upsert
+from rentlake.functions import text
+from rentlake.operators import latest_per_key
 from rentlake.plans import silver
+from rentlake.functions.names import sql_ident
 from rentlake.plans.schema import FILE_NAME, RECORD_SEQ, SILVER_COLUMNS, TAG_SOURCE, bronze_schema
+from rentlake.plans.vocabulary import Vocabulary
 from rentlake.sources import files
-from rentlake.sources.catalog import register_table
-from rentlake.streaming.ingest import BronzePaths, stream_bronze
+from rentlake.sources.catalog import publish_views, register_table
+from rentlake.streaming.ingest import BronzePaths, batch_numbers, read_batches, stream_bronze
+from rentlake.streaming.merged import MergedTable, write_once
+from rentlake.streaming.upsert import BATCH
 
 SILVER_LABELS = {"quality": "silver", "layer": "silver"}
-# Within one staged micro-batch: the later delivery wins, then the later file, then the later record.
-BATCH_ORDER = ["bronze_ingest_datetime", FILE_NAME, RECORD_SEQ]
+#: The later delivery wins, then the later file, then the later record.
+VERSIONS = [BATCH, FILE_NAME, RECORD_SEQ]
 
 
 @dataclass(frozen=True)
@@ -48,24 +44,13 @@ class SilverPaths:
 
     root: str
 
-    @property
-    def state(self) -> str:
-        return f"{self.root}/postings"
-
     @property
     def batches(self) -> str:
         return f"{self.root}/postings_batches"
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/postings_quarantine"
-
     def bridge(self, kind: str) -> str:
         return f"{self.root}/postings_{kind}_tags"
 
-    def bridge_batches(self, kind: str) -> str:
-        return f"{self.root}/bridge_{kind}"
-
     def dimension(self, kind: str) -> str:
         return f"{self.root}/dim_{kind}_tags"
 
@@ -73,25 +58,6 @@ class SilverPaths:
         return f"{self.root}/_checkpoints/{name}"
 
 
-def versions(paths: SilverPaths) -> list[int]:
-    """Batch ids of the stored state versions, oldest first."""
-    return sorted(int(n[1:]) for n in files.list_names(paths.state) if n.startswith("v") and n[1:].isdigit())
-
-
-def state_location(paths: SilverPaths, before: int | None = None) -> str | None:
-    """Folder of the newest state version (older than ``before`` when given)."""
-    vs = [v for v in versions(paths) if before is None or v < before]
-    return f"{paths.state}/v{vs[-1]:010d}" if vs else None
-
-
-def read_state(spark: SparkSession, paths: SilverPaths, before: int | None = None) -> DataFrame:
-    """The current listings as of the newest version; empty before the first batch."""
-    loc = state_location(paths, before)
-    if loc is None:
-        return spark.createDataFrame([], staged_schema(spark))
-    return spark.read.schema(staged_schema(spark)).parquet(loc)
-
-
 @lru_cache(maxsize=1)
 def staged_schema(spark: SparkSession) -> StructType:
     """Columns and types of the current listings."""
@@ -107,134 +73,129 @@ def dimension_schema(kind: str) -> StructType:
     return StructType().add(f"{kind}_tag_name", "string").add(f"{kind}_tag_slug", "string").add(f"{kind}_tag_id", "string")
 
 
-def _write_once(df: DataFrame, parent: str, name: str) -> None:
-    """Write a folder that appears complete or not at all."""
-    target = f"{parent}/{name}"
-    files.make_dirs(parent)
-    tmp = f"{parent}/_tmp-{name}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(tmp)
-    files.rename(tmp, target)
-
-
-def upsert_batch(spark: SparkSession, staged: DataFrame, batch_id: int, paths: SilverPaths) -> None:
-    """Upsert one staged micro-batch into a new state version, once."""
-    name = f"v{batch_id:010d}"
-    if files.exists(f"{paths.state}/{name}"):
-        register_current(spark, paths)
-        return
-    found = staged.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~F.coalesce(F.expr(silver.PRICE_RULES["valid_price"]), F.lit(False))).alias("failed"),
-        F.count_if(F.col("id").isNull()).alias("null_ids"),
-    ).first()
-    if found["null_ids"] and not files.exists(f"{paths.quarantine}/b{batch_id:010d}"):
-        held = staged.where(F.col("id").isNull()).select(FILE_NAME, RECORD_SEQ, F.lit("null_id").alias("reason"))
-        _write_once(held, paths.quarantine, f"b{batch_id:010d}")
-    # The log goes first: a replay that finds the version has its log too.
-    files.write_json(f"{paths.batches}/b{batch_id:010d}.json", {"batch_id": batch_id, **found.asDict()})
-    incoming = latest_per_key(staged, ["id"], BATCH_ORDER).select(*SILVER_COLUMNS)
-    current = read_state(spark, paths, before=batch_id).select(*SILVER_COLUMNS)
-    _write_once(upsert(current, incoming, ["id"], ["silver_processed_timestamp"]), paths.state, name)
-    register_current(spark, paths)
-
-
-def register_current(spark: SparkSession, paths: SilverPaths) -> None:
-    loc = state_location(paths)
-    if loc is not None:
-        register_table(spark, "silver.postings", loc, "Current listings, one row per id (SCD type 1).", SILVER_LABELS, schema=staged_schema(spark))
-
-
-def ensure_target(spark: SparkSession, paths: SilverPaths) -> None:
-    """Create ``silver.postings`` with the staged schema if no state version exists yet."""
-    if state_location(paths) is not None:
-        return
-    initial = f"{paths.state}/initial"
-    if not files.exists(initial):
-        _write_once(spark.createDataFrame([], staged_schema(spark)), paths.state, "initial")
-    register_table(spark, "silver.postings", initial, "Current listings, one row per id (SCD type 1).", SILVER_LABELS, schema=staged_schema(spark))
-
-
-def start_upsert(spark: SparkSession, bronze: BronzePaths, paths: SilverPaths, max_files: int | None = None) -> StreamingQuery:
-    """Stage new bronze rows and upsert each micro-batch into ``silver.postings`` (created if absent)."""
-    ensure_target(spark, paths)
-    staged = silver.clean_postings(stream_bronze(spark, bronze, max_files), "ingest_datetime", keep=[FILE_NAME, RECORD_SEQ])
-    return (
-        staged.writeStream.foreachBatch(lambda df, batch_id: upsert_batch(spark, df, batch_id, paths))
-        .option("checkpointLocation", paths.checkpoint("postings_upsert"))
-        .trigger(availableNow=True)
-        .start()
-    )
+# ---------------------------------------------------------------- tables
 
 
-def start_bridge(spark: SparkSession, bronze: BronzePaths, paths: SilverPaths, kind: str) -> StreamingQuery:
-    """Append the ``kind`` tag occurrences of new bronze rows to its bridge (own checkpoint)."""
-    rows = silver.tag_bridge(stream_bronze(spark, bronze), kind)
-    return (
-        rows.writeStream.format("parquet")
-        .option("path", paths.bridge(kind))
-        .option("checkpointLocation", paths.checkpoint(f"bridge_{kind}"))
-        .trigger(availableNow=True)
-        .start()
-    )
+def postings_table(spark: SparkSession, paths: SilverPaths) -> MergedTable:
+    """The listings, each row with the place of its record: batch, file and position."""
+    schema = StructType([*staged_schema(spark).fields]).add(FILE_NAME, "string").add(RECORD_SEQ, "long").add(BATCH, "long")
+    return MergedTable(f"{paths.root}/postings", schema, lambda rows: latest_per_key(rows, ["id"], VERSIONS))
+
+
+def flags_table(paths: SilverPaths, vocab: Vocabulary) -> MergedTable:
+    """The published flags of each listing. A flag once set stays; another vocabulary has a table of its own."""
+    columns = vocab.fact_flag_columns()
+    schema = StructType().add("posting_id", "long")
+    for c in columns:
+        schema = schema.add(c, "integer")
+    name = hashlib.sha256(json.dumps(vocab.published()).encode()).hexdigest()[:16]
+    return MergedTable(f"{paths.root}/listing_flags/{name}", schema, lambda rows: rows.groupBy("posting_id").agg(*(F.max(c).alias(c) for c in columns)))
+
+
+def bridge_table(paths: SilverPaths, kind: str) -> MergedTable:
+    return MergedTable(f"{paths.root}/bridge_{kind}", bridge_schema(kind))
+
+
+def read_current(spark: SparkSession, paths: SilverPaths) -> DataFrame:
+    """The latest version of every listing; empty before the first batch."""
+    return postings_table(spark, paths).read(spark).select(*SILVER_COLUMNS)
 
 
-def merge_dimension_batch(spark: SparkSession, rows: DataFrame, batch_id: int, paths: SilverPaths, kind: str) -> None:
-    """Add the ``kind`` tag names that one bronze micro-batch brings for the first time.
+# ---------------------------------------------------------------- batches
+
+
+def _staged(rows: DataFrame) -> DataFrame:
+    return silver.clean_postings(rows, "ingest_datetime", keep=VERSIONS)
+
+
+def upsert_postings(rows: DataFrame, batch_id: int, paths: SilverPaths) -> None:
+    """Add each listing's latest version among some bronze rows. Records without an id stay in bronze alone."""
+    table = postings_table(rows.sparkSession, paths)
+    table.add(table.merge(_staged(rows)), batch_id)
+
+
+def count_batch(rows: DataFrame) -> dict[str, int]:
+    """How many rows a batch has, how many fail the price rule, and how many lack an id."""
+    failed = silver.PRICE_RULES["valid_price"]
+    priced = rows.select("PostingId", text.price_amount("Price").alias("price_amount"))
+    return priced.selectExpr("count(*) AS rows", f"count_if(NOT coalesce({failed}, false)) AS failed", "count_if(PostingId IS NULL) AS null_ids").first().asDict()
+
+
+def log_batch(found: dict[str, int], batch_id: int, paths: SilverPaths) -> None:
+    """Log a batch's counts."""
+    files.write_json(f"{paths.batches}/b{batch_id:010d}.json", {"batch_id": batch_id, **found})
+
+
+def add_new_tags(rows: DataFrame, batch_id: int, paths: SilverPaths, kind: str) -> None:
+    """Add the ``kind`` tag names that some bronze rows bring for the first time.
 
     Bronze only grows, so a name once seen stays: each refresh reads the new rows and the
-    small dimension, never the whole history, and mostly finds nothing to write. A replayed
+    small dimension, never the whole history, and mostly finds nothing to write. A repeated
     batch finds its names already there.
     """
     folder, name = paths.dimension(kind), f"{kind}_tag_name"
     files.make_dirs(folder)
-    known = spark.read.schema(dimension_schema(kind)).option("recursiveFileLookup", "true").parquet(folder).select(F.col(name).alias("known"))
+    known = rows.sparkSession.read.schema(dimension_schema(kind)).option("recursiveFileLookup", "true").parquet(folder).select(F.col(name).alias("known"))
     new = silver.tag_dimension(rows, kind).join(known, F.col(name).eqNullSafe(F.col("known")), "left_anti")
     if not new.isEmpty():
-        _write_once(new, folder, f"b{batch_id:010d}")
+        write_once(new, f"{folder}/b{batch_id:010d}")
 
 
-def append_bridge_batch(rows: DataFrame, batch_id: int, paths: SilverPaths, kind: str) -> None:
-    """Add the ``kind`` tag occurrences of one bronze micro-batch to its bridge, once."""
-    name = f"b{batch_id:010d}"
-    if not files.exists(f"{paths.bridge_batches(kind)}/{name}"):
-        _write_once(silver.tag_bridge(rows, kind), paths.bridge_batches(kind), name)
+def apply_batch(rows: DataFrame, batch_id: int, paths: SilverPaths, vocab: Vocabulary) -> None:
+    """Bring every silver table up to date with bronze rows of batches up to ``batch_id``; a table takes those it lacks."""
+    targets: list[tuple[MergedTable, Callable[[DataFrame], DataFrame]]] = [(flags_table(paths, vocab), lambda new: silver.tag_flags(new, vocab.published()))]
+    targets += [(bridge_table(paths, kind), lambda new, kind=kind: silver.tag_bridge(new, kind)) for kind in TAG_SOURCE]
 
+    def lacking(last: int) -> DataFrame:
+        return rows.where(F.col(BATCH) > last)
 
-def start_silver(spark: SparkSession, bronze: BronzePaths, paths: SilverPaths) -> StreamingQuery:
-    """Bring current listings, bridges and dimensions up to date in one pass over the new bronze rows.
+    # The tables don't depend on each other; small batches leave room to write them side by side.
+    with ThreadPoolExecutor() as pool:
+        steps = [pool.submit(upsert_postings, lacking(postings_table(rows.sparkSession, paths).last()), batch_id, paths)]
+        steps += [pool.submit(table.add, build(lacking(table.last())), batch_id) for table, build in targets]
+        new = lacking(last_logged(paths))
+        steps += [pool.submit(add_new_tags, new, batch_id, paths, kind) for kind in TAG_SOURCE]
+        counts = pool.submit(count_batch, new)
+        for step in steps:
+            step.result()
+    # The log goes last: a batch that is in it is in all tables.
+    log_batch(counts.result(), batch_id, paths)
 
-    Each target skips a batch that it already holds, so a batch that was stopped
-    half-way is completed when it is replayed.
-    """
-    ensure_target(spark, paths)
 
-    def apply(rows: DataFrame, batch_id: int) -> None:
-        rows = rows.persist()
-        staged = silver.clean_postings(rows, "ingest_datetime", keep=[FILE_NAME, RECORD_SEQ])
+def logged_batches(paths: SilverPaths) -> list[int]:
+    """Batches that all silver tables hold."""
+    return [int(n[1:-5]) for n in files.list_names(paths.batches) if n.endswith(".json")]
+
+
+def last_logged(paths: SilverPaths) -> int:
+    return max(logged_batches(paths), default=-1)
+
+
+def catch_up(spark: SparkSession, bronze: BronzePaths, paths: SilverPaths, vocab: Vocabulary) -> None:
+    """Apply bronze batches that silver, or its flags under a new vocabulary, lack, all in one pass."""
+    done = min(last_logged(paths), flags_table(paths, vocab).last())
+    new = [n for n in batch_numbers(bronze) if n > done]
+    if new:
+        rows = read_batches(spark, bronze, new).persist()
         try:
-            # The targets don't depend on each other; small batches leave room to write them side by side.
-            with ThreadPoolExecutor() as pool:
-                steps = [pool.submit(upsert_batch, spark, staged, batch_id, paths)]
-                for kind in TAG_SOURCE:
-                    steps.append(pool.submit(append_bridge_batch, rows, batch_id, paths, kind))
-                    steps.append(pool.submit(merge_dimension_batch, spark, rows, batch_id, paths, kind))
-                for step in steps:
-                    step.result()
+            apply_batch(rows, new[-1], paths, vocab)
         finally:
             rows.unpersist()
 
-    return stream_bronze(spark, bronze).writeStream.foreachBatch(apply).option("checkpointLocation", paths.checkpoint("silver")).trigger(availableNow=True).start()
 
+def start_bridge(spark: SparkSession, bronze: BronzePaths, paths: SilverPaths, kind: str) -> StreamingQuery:
+    """Append the ``kind`` tag occurrences of new bronze rows to a bridge of its own (own checkpoint).
 
-def register_tags(spark: SparkSession, paths: SilverPaths) -> None:
-    """Show the bridges and dimensions, also while empty, in the catalog."""
-    for kind in TAG_SOURCE:
-        for name, folder, schema, comment in (
-            (f"silver.postings_{kind}_tags", paths.bridge_batches(kind), bridge_schema(kind), f"Posting to '{kind}' tag occurrences."),
-            (f"silver.dim_{kind}_tags", paths.dimension(kind), dimension_schema(kind), f"Distinct raw '{kind}' tag names with slug and id."),
-        ):
-            files.make_dirs(folder)
-            register_table(spark, name, folder, comment, SILVER_LABELS, schema=schema, options={"recursiveFileLookup": "true"})
+    The rows need no state, so Spark's own file sink keeps them exactly once.
+    """
+    rows = silver.tag_bridge(stream_bronze(spark, bronze), kind)
+    return (
+        rows.writeStream.format("parquet")
+        .option("path", paths.bridge(kind))
+        .option("checkpointLocation", paths.checkpoint(f"bridge_{kind}"))
+        .trigger(availableNow=True)
+        .start()
+    )
 
 
 def run(query: StreamingQuery) -> None:
@@ -244,13 +205,40 @@ def run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+# ---------------------------------------------------------------- catalog
+
+
+def _register(spark: SparkSession, name: str, folder: str, schema: StructType, comment: str) -> None:
+    files.make_dirs(folder)
+    register_table(spark, name, folder, comment, SILVER_LABELS, schema=schema, options={"recursiveFileLookup": "true"})
+
+
+def register_silver(spark: SparkSession, paths: SilverPaths, vocab: Vocabulary) -> None:
+    """Show the silver tables, also while empty, in the catalog."""
+    postings, flags = postings_table(spark, paths), flags_table(paths, vocab)
+    _register(spark, "silver.postings_versions", postings.folder() or postings.root, postings.schema, "Versions of listings since the last base.")
+    _register(spark, "silver.listing_flag_changes", flags.folder() or flags.root, flags.schema, "Flags of listings by delivery since the last base.")
+    columns = ", ".join(map(sql_ident, SILVER_COLUMNS))
+    order = ", ".join(f"{c} DESC" for c in VERSIONS)
+    latest = f"SELECT *, row_number() OVER (PARTITION BY id ORDER BY {order}) AS version FROM silver.postings_versions WHERE id IS NOT NULL"
+    merged = ", ".join(f"max({sql_ident(c)}) AS {sql_ident(c)}" for c in vocab.fact_flag_columns())
+    publish_views(spark, {
+        "silver.postings": f"SELECT {columns} FROM ({latest}) WHERE version = 1",
+        "silver.listing_flags": f"SELECT posting_id, {merged} FROM silver.listing_flag_changes GROUP BY posting_id",
+    })
+    for kind in TAG_SOURCE:
+        bridge = bridge_table(paths, kind)
+        _register(spark, f"silver.postings_{kind}_tags", bridge.folder() or bridge.root, bridge.schema, f"Posting to '{kind}' tag occurrences.")
+        _register(spark, f"silver.dim_{kind}_tags", paths.dimension(kind), dimension_schema(kind), f"Distinct raw '{kind}' tag names with slug and id.")
+
+
 def batch_log(paths: SilverPaths, batch_id: int) -> dict:
-    """Counts logged by one upsert batch: ``rows`` staged, ``failed`` valid_price, ``null_ids``."""
+    """Counts logged by one batch: ``rows`` staged, ``failed`` valid_price, ``null_ids``."""
     return files.read_json(f"{paths.batches}/b{batch_id:010d}.json")
 
 
 def batch_metrics(spark: SparkSession, paths: SilverPaths) -> DataFrame:
-    """Per staged micro-batch: ``batch_id``, ``rows`` staged, ``failed`` valid_price."""
+    """Per batch: ``batch_id``, ``rows`` staged, ``failed`` valid_price, ``null_ids``."""
     return spark.read.schema("batch_id bigint, rows bigint, failed bigint, null_ids bigint").json(paths.batches)
 
 
