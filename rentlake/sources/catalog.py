@@ -75,7 +75,8 @@ def register_table(
         if _registered[key][1] != location:
             # Same columns: readers move from the old folder to the new one without a gap.
             spark.sql(f"ALTER TABLE {sql_ident(name)} SET LOCATION {sql_string(location)}")
-        spark.catalog.refreshTable(name)
+        # A changed property makes readers list the files anew; REFRESH TABLE would list them here too.
+        spark.sql(f"ALTER TABLE {sql_ident(name)} SET TBLPROPERTIES ('updated_at' = '{dt.datetime.now(dt.timezone.utc).isoformat()}')")
     else:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_ident(db)}")
         drop(spark, name)
