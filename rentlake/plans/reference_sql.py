@@ -278,6 +278,25 @@ WHERE {' OR '.join(f'a.{c} IS DISTINCT FROM b.{c}' for c in _SILVER_COMPARED)}""
     "cur_as_of",
 )
 
+_cte(
+    "days",
+    """SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, arrival_date ORDER BY file_name DESC, row_no DESC) AS rn FROM staged WHERE id IS NOT NULL
+) WHERE rn = 1""",
+    "staged",
+)
+_DIFFERS = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _SILVER_COMPARED)
+_DAY_BEFORE = "b.id = a.id AND b.arrival_date = (SELECT max(c.arrival_date) FROM days c WHERE c.id = a.id AND c.arrival_date < a.arrival_date)"
+LISTING_CHANGE_LOG_SQL = _with(
+    f"""SELECT a.arrival_date AS arrival_day, 'insert' AS change_type, {', '.join('a.' + c for c in _SILVER_COMPARED)}
+FROM days a WHERE a.arrival_date = (SELECT min(c.arrival_date) FROM days c WHERE c.id = a.id)
+UNION ALL
+SELECT a.arrival_date, 'update_preimage', {', '.join('b.' + c for c in _SILVER_COMPARED)} FROM days a JOIN days b ON {_DAY_BEFORE} WHERE {_DIFFERS}
+UNION ALL
+SELECT a.arrival_date, 'update_postimage', {', '.join('a.' + c for c in _SILVER_COMPARED)} FROM days a JOIN days b ON {_DAY_BEFORE} WHERE {_DIFFERS}""",
+    "days",
+)
+
 # ---------------------------------------------------------------- listing history
 
 LISTING_LIFECYCLE_SQL = _with(
@@ -458,6 +477,17 @@ SELECT x.""",
 FACT_POSTINGS_SQL = _with(f"SELECT {FACT_COLUMNS} FROM fact", "fact")
 
 
+DELIVERY_TRACE_SQL = _with(
+    """SELECT l.file_name, count(r.file_name) AS records, count(*) FILTER (r.file_name IS NOT NULL AND r.PostingId IS NULL) AS null_ids,
+  count(r.PostingId) - any_value((SELECT count(*) FROM cur c WHERE c.file_name = l.file_name)) AS superseded,
+  any_value((SELECT count(*) FROM cur c WHERE c.file_name = l.file_name)) AS kept,
+  any_value((SELECT count(*) FROM cur c WHERE c.file_name = l.file_name AND c.id IN (SELECT id FROM fact))) AS published
+FROM landing_files l LEFT JOIN raw_postings r ON r.file_name = l.file_name GROUP BY l.file_name""",
+    "cur",
+    "fact",
+)
+
+
 def fact_postings_sql(calendar_start: str, calendar_end: str) -> str:
     """The fact view over ``raw_postings`` and ``landing_files`` with another calendar."""
     default = f"{_calendar(*FACT_CALENDAR)}"
@@ -651,6 +681,7 @@ def by_job() -> dict[str, str]:
         "tag_variants_report": TAG_VARIANTS_REPORT_SQL,
         "unknown_tags_report": UNKNOWN_TAGS_REPORT_SQL,
         "tag_cooccurrence": TAG_COOCCURRENCE_SQL,
+        "delivery_trace": DELIVERY_TRACE_SQL,
         "fact_postings": FACT_POSTINGS_SQL,
         "location_slices": LOCATION_SLICES_SQL,
         "materialize_fact_postings": FACT_POSTINGS_SQL,

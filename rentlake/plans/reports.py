@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from rentlake.functions import text
+from rentlake.operators.latest import latest_per_key
+from rentlake.operators.regression import with_fitted
 from rentlake.operators.transitions import value_changes
 from rentlake.plans import listings, silver
 from rentlake.plans.schema import STANDARD_COLUMNS
-from rentlake.sources.catalog import read_table
+from rentlake.sources.catalog import new_location, read_table
+
 
 def priced() -> Column:
     """A priced listing: rent in euro, above zero."""
     return (F.col("currency") == "€") & (F.col("price_amount") > 0)
+
+
 # Days without a sighting after which a listing counts as probably withdrawn.
 STALE_AFTER_DAYS = 14
 # Relative standard deviation of the distinct-count sketch (5% is the promise).
@@ -336,3 +341,49 @@ def poster_mix_by_location(spark: SparkSession, tables: str) -> DataFrame:
     counts = fact.groupBy("location", "poster").agg(F.count(F.lit(1)).alias("listings"))
     total = F.sum("listings").over(Window.partitionBy("location"))
     return counts.select("location", "poster", "listings", (F.col("listings") / total).alias("share"))
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def rent_estimate(spark: SparkSession, tables: str) -> DataFrame:
+    """What each priced listing should cost for its size, municipality, rooms, furniture and amenities.
+
+    The logarithm of the rent is fitted by least squares; ``price_ratio`` below 1 means
+    cheaper than comparable flats. Within a municipality the ratios even out.
+    """
+    flags = listings.vocabulary(spark, tables).fact_flag_columns()
+    known = listings.fact_frame(spark, tables).where(priced() & (F.col("area_amount") > 0))
+    sizes = [F.ln("price_amount").alias("log_price"), F.ln("area_amount").alias("log_area")]
+    rows = known.select("id", "location", "price_amount", "rooms", "furnished", *sizes, *(F.coalesce(f"`{c}`", F.lit(0)).alias(f"flag{i}") for i, c in enumerate(flags)))
+    # The fit goes through the rows several times.
+    stored = new_location(spark, "rent_estimate")
+    rows.write.parquet(stored)
+    fit = with_fitted(spark.read.parquet(stored), "log_price", "location", ["log_area", *(f"flag{i}" for i in range(len(flags)))], ["rooms", "furnished"])
+    expected = fit.withColumn("expected_price", F.exp("fitted"))
+    return expected.select("id", "location", "price_amount", "expected_price", (F.col("price_amount") / F.col("expected_price")).alias("price_ratio"))
+
+
+# ---------------------------------------------------------------- lineage
+
+
+def trace_records(files: DataFrame, records: DataFrame, kept: DataFrame, published: DataFrame) -> DataFrame:
+    """What became of each file's records: ``records``, ``null_ids``, ``superseded``, ``kept`` and ``published``.
+
+    ``records`` has the ``file_name`` and listing ``id`` of every record, ``kept`` the ``id``
+    and ``file_name`` of the record that each current listing comes from, ``published`` the
+    ``id`` of each listing in the fact view.
+    """
+    delivered = records.groupBy("file_name").agg(F.count("*").alias("records"), F.count_if(F.col("id").isNull()).alias("null_ids"))
+    shown = published.select("id", F.lit(1).alias("shown"))
+    fates = kept.join(shown, "id", "left").groupBy("file_name").agg(F.count("*").alias("kept"), F.count("shown").alias("published"))
+    rows = files.select("file_name").join(delivered, "file_name", "left").join(fates, "file_name", "left").na.fill(0)
+    return rows.select("file_name", "records", "null_ids", (F.col("records") - F.col("null_ids") - F.col("kept")).alias("superseded"), "kept", "published")
+
+
+def delivery_trace(spark: SparkSession, tables: str) -> DataFrame:
+    """Per delivered file: how many of its records lack an id, were superseded, are current, and are published."""
+    records = read_table(spark, tables, "raw_postings").select("file_name", F.col("PostingId").alias("id"))
+    staged = listings.staged_postings(spark, tables, keep=listings.VERSION_ORDER)
+    kept = latest_per_key(staged, ["id"], listings.VERSION_ORDER).select("id", "file_name")
+    return trace_records(read_table(spark, tables, "landing_files"), records, kept, listings.fact_frame(spark, tables))

@@ -42,6 +42,7 @@ JOBS = {
     "tag_variants_report": reports.tag_variants_report,
     "unknown_tags_report": reports.unknown_tags_report,
     "tag_cooccurrence": reports.tag_cooccurrence,
+    "delivery_trace": reports.delivery_trace,
     "fact_postings": listings.fact_postings,
     "location_slices": listings.location_slices,
     "materialize_fact_postings": listings.materialize_fact_postings,
