@@ -46,8 +46,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from the labelled ones that aren't held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
-    score = toxicity.toxicity(toxicity.learn_toxicity(docs.join(labels, "doc_id")))
+    labels = toxicity.training_labels(read_table(spark, folder, "labels").where(~held_out()))
+    score = toxicity.toxicity(toxicity.learn_toxicity(docs.join(F.broadcast(labels), "doc_id")))  # at most MAX_ROWS labels
     return docs.select("doc_id", held_out().alias("held_out"), score("text").alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

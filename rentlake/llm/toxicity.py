@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -19,7 +19,7 @@ from rentlake.llm.words import Words, chunks, lowered, mix, split_words
 BITS = 20
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 4.0, 0.1
 EPOCHS = 6
-#: Training rows at most, chosen by a hash of their text.
+#: Training rows at most.
 MAX_ROWS = 40_000
 
 
@@ -43,6 +43,9 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batch, "text"):
             features = (f.astype(np.int32) for f in _features(split_words(lowered(part.column("text")))))
             examples += zip(features, part.column("label").to_pylist())
+        if len(examples) >= MAX_ROWS:
+            del examples[MAX_ROWS:]
+            break
     if not examples:
         return
     z, n, bias = np.zeros(1 << BITS), np.zeros(1 << BITS), 0.0
@@ -64,15 +67,29 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)), pa.array(np.append(w[at], bias))], ["feature", "weight"])
 
 
+def training_labels(labels: DataFrame, key: str = "doc_id", label: str = "toxic") -> DataFrame:
+    """``MAX_ROWS`` of the 0/1 labels at most, chosen by a hash of ``key``; few enough to be sent to every task.
+
+    So only the texts to learn from are ever moved.
+    """
+    rows = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(key, label)
+    return _thinned(rows, F.xxhash64(key), rows.count()).orderBy(F.xxhash64(key), key).limit(MAX_ROWS)
+
+
+def _thinned(rows: DataFrame, place: Column, count: int) -> DataFrame:
+    """Rows whose hash is among the lowest, about ``MAX_ROWS`` and a little more of them."""
+    share = 1.1 * MAX_ROWS / max(count, 1)
+    return rows if share >= 1 else rows.where(place < int(share * 2**64) - 2**63)
+
+
 def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic") -> dict[int, float]:
     """The non-zero weights of one model, learned from rows with a 0/1 label and a text.
 
-    Of more than ``MAX_ROWS`` rows, an unbiased choice by text hash is used. Without any
-    labelled row the model is empty and gives every text 0.
+    Of more than ``MAX_ROWS`` rows, a choice by a hash of the text is used; ``training_labels``
+    chooses before any text is read. Without any labelled row the model is empty and gives every text 0.
     """
     rows = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"), F.xxhash64(text).alias("order"))
-    share = MAX_ROWS / max(rows.count(), MAX_ROWS)
-    rows = rows.where(F.pmod(F.xxhash64("order"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = _thinned(rows, F.col("order"), rows.count())
     # One task learns from the bounded choice: a weight averaged over several models would shrink with their number.
     weights = rows.repartition(1).sortWithinPartitions("order", "label").mapInArrow(_train, "feature long, weight double")
     return {r["feature"]: r["weight"] for r in weights.collect()}  # at most one row per hash value
