@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentlake.llm.storage import checkpointed
-from rentlake.llm.tokens import encoder, rank_file
+from rentlake.llm.tokens import encode, rank_file
 
 _PIECES = StructType().add("doc", "long").add("start", "long").add("length", "long").add("ids_crc32", "long").add("doc_tokens", "long").add("task", "integer").add("rank", "long")
 
@@ -33,7 +33,7 @@ def _cut(ranks: bytes, size: int, end: int):
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
-                ids = np.array([*encoder(ranks).encode_ordinary(text.as_py() or ""), end], "<u4")
+                ids = np.array([*encode(ranks, text.as_py() or ""), end], "<u4")
                 for start in range(0, len(ids), size):
                     piece = ids[start : start + size]
                     rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), task, int(seen[len(piece)])))

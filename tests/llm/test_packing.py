@@ -14,7 +14,7 @@ from rentlake.llm.packing import pack_documents, packing_patterns
 def test_pieces_fill_sequences(spark):
     rnd = random.Random(1)
     texts = [" ".join(rnd.choice(["the", "naïve", "x1", "日本", "\n\n", "don't", "<|endoftext|>"]) for _ in range(rnd.randrange(400))) for _ in range(200)]
-    rows = [*enumerate([*texts, "", None, texts[0], "a" * 5000])]
+    rows = [*enumerate([*texts, "", None, texts[0], "a" * 5000, "x" + " " * 3000 + "y", "\n" * 2500, " \u00a0" * 900 + "<|endoftext|>" + "\t" * 1500 + "\nz"])]
     size = 64
     found = defaultdict(list)
     used = defaultdict(list)
@@ -22,7 +22,6 @@ def test_pieces_fill_sequences(spark):
         found[r.doc_id].append(r)
         used[r.sequence_id].append((r.offset, r.length))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
     for doc, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         pieces = sorted(found[doc], key=lambda r: r.start)
@@ -43,3 +42,7 @@ def test_patterns_use_every_length():
     patterns = packing_patterns(counts, 100)
     assert all(sum(p) <= 100 for p, _ in patterns)
     assert {n: sum(k * p.count(n) for p, k in patterns) for n in counts} == counts
+
+
+def test_a_million_spaces(spark):
+    assert pack_documents(spark.createDataFrame([(1, "a" + " " * 1_000_000)], "doc_id long, text string")).count() > 0
