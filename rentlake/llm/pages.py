@@ -9,6 +9,8 @@ all that stands beside it and isn't mostly links.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,14 +26,20 @@ BLOCKS = frozenset("address article aside blockquote body caption dd details div
 DROPPED = frozenset("head script style noscript template nav footer aside form button select textarea iframe svg canvas object dialog menu title".split())
 #: Words in class, id or role that name something other than the article.
 DROPPED_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer header login menu modal nav navbar navigation newsletter notice pagination popup promo related reply replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-#: With one of these, a name says what surrounds the article, as in ``with-sidebar``.
-MODIFIERS = frozenset("has no not with without".split())
+#: Of these, names of readers' comments, which stay out even if they hold most of a page's text.
+COMMENT_NAMES = frozenset("comment comments reply replies respond".split())
+#: With one of these, a name says what surrounds the article or whether it may, as in ``with-sidebar`` or ``comments-open``.
+MODIFIERS = frozenset("closed disabled enabled has no not off on open with without".split())
 #: Open elements that end where one of the given kind starts.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: A search for an element to end stops at these.
 SCOPES = frozenset("html body article section main div td th table ul ol dl blockquote".split())
 
 
+#: The beginning of a tag, comment or declaration.
+UNFINISHED = re.compile(r"<[A-Za-z/!?]")
+
+
 class _Element:
     __slots__ = ("tag", "parent", "parts", "points", "chars", "linked", "dropped", "doubtful")
 
@@ -39,7 +47,7 @@ class _Element:
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.parts: list[_Element | str] = []
         self.points, self.chars, self.linked = 0.0, 0, 0
-        self.doubtful = False  # dropped unless it holds most of the page's text
+        self.doubtful = False  # dropped unless the article lies in it
 
 
 class _Tree(HTMLParser):
@@ -48,16 +56,32 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.here = _Element("html", None)
-        self.doubtful: list[_Element] = []
+        self.open: Counter[str] = Counter()
 
     def _end(self, tags: frozenset[str] | set[str], scopes: frozenset[str] = frozenset()) -> None:
+        """End the innermost open element with one of the tags, unless one of the scopes lies within."""
+        if not any(self.open[tag] for tag in tags):
+            return
         element = self.here
-        while element.parent is not None and element.tag not in tags:
+        while element.tag not in tags:
             if element.tag in scopes:
                 return
             element = element.parent
-        if element.parent is not None:
-            self.here = element.parent
+        while self.here is not element.parent:
+            self.open[self.here.tag] -= 1
+            self.here = self.here.parent
+
+    def parse_marked_section(self, i, report=1):
+        """Marks such as ``<![if]>`` have no text."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
+    def read(self, html: str) -> None:
+        """Parse a whole page; a mark that the page's end cuts off is none of its text."""
+        self.feed(html)
+        if UNFINISHED.match(self.rawdata):
+            self.rawdata = ""
+        self.close()
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body"):
@@ -67,33 +91,23 @@ class _Tree(HTMLParser):
         if tag in CLOSED_BY:
             self._end(CLOSED_BY[tag], frozenset({"ul", "ol", "dl", "table", "tr", "select"}) - CLOSED_BY[tag])
         if tag != "head" and self.here.tag == "head" and tag in BLOCKS:
-            self.here = self.here.parent
+            self._end({"head"})
         names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()} if tag not in ("article", "main") else set()
         hidden = any(k == "hidden" for k, _ in attrs)
-        element = _Element(tag, self.here, tag in DROPPED or hidden or bool(names & DROPPED_NAMES) or (tag == "header" and not self._within("article")))
-        parts = [set(n.replace("_", "-").split("-")) for n in names]
-        if not element.dropped and any(p & DROPPED_NAMES and not p & MODIFIERS for p in parts):
-            element.doubtful = True
-            self.doubtful.append(element)
+        element = _Element(tag, self.here, tag in DROPPED or hidden or bool(names & DROPPED_NAMES) or (tag == "header" and not self.open["article"]))
+        parts = [p for n in names if not (p := set(n.replace("_", "-").split("-"))) & MODIFIERS]
+        element.dropped |= any(p & COMMENT_NAMES for p in parts)
+        element.doubtful = any(p & DROPPED_NAMES for p in parts)
         self.here.parts.append(element)
         if tag not in VOID:
             self.here = element
-
-    def _within(self, tag: str) -> bool:
-        element = self.here
-        while element is not None and element.tag != tag:
-            element = element.parent
-        return element is not None
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        element = self.here
-        while element is not None and element.tag != tag:
-            element = element.parent
-        if element is not None and element.parent is not None:
-            self.here = element.parent
+        self._end({tag})
 
     def handle_data(self, data):
         self.here.parts.append(data)
@@ -114,16 +128,17 @@ def _walk(root: _Element) -> Iterator[tuple[_Element, str | None, bool]]:
                     stack.append((part, None, True))
 
 
-def _text_size(root: _Element) -> int:
-    return sum(len(text.strip()) for _, text, _ in _walk(root) if text is not None)
-
-
-def _drop_doubtful(tree: _Tree) -> None:
-    """Drop what a part of its name tells to be no article, unless it holds two thirds of the page's text."""
-    if tree.doubtful:
-        total = _text_size(tree.root)
-        for element in tree.doubtful:
-            element.dropped = 3 * _text_size(element) < 2 * total
+def _drop_doubtful(elements: list[_Element], best: _Element) -> bool:
+    """Drop what a part of its name tells to be no article, but for what the best element lies in; whether there was any."""
+    around, found = set(), False
+    element: _Element | None = best
+    while element is not None:
+        around.add(id(element))
+        element = element.parent
+    for element in elements:
+        if element.doubtful and id(element) not in around:
+            element.dropped = found = True
+    return found
 
 
 def _blocks(root: _Element) -> Iterator[tuple[_Element, str]]:
@@ -149,6 +164,7 @@ def _score(root: _Element) -> list[_Element]:
         if text is not None:
             element.chars += len(text.strip())
         elif start:
+            element.points, element.chars, element.linked = 0.0, 0, 0
             elements.append(element)
     for element in reversed(elements):
         if element.tag == "a":
@@ -197,10 +213,11 @@ def _article(best: _Element) -> list[_Element]:
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by single spaces; empty if the page has none."""
     tree = _Tree()
-    tree.feed(html or "")
-    tree.close()
-    _drop_doubtful(tree)
-    best = max(_score(tree.root), key=lambda e: e.points)
+    tree.read(html or "")
+    elements = _score(tree.root)
+    best = max(elements, key=lambda e: e.points)
+    if _drop_doubtful(elements, best):
+        best = max(_score(tree.root), key=lambda e: e.points)
     return " ".join(block for element in _article(best) for _, block in _blocks(element))
 
 

@@ -1,5 +1,7 @@
 """Main text of small pages written for the tests."""
 
+import time
+
 from rentlake.llm.pages import extract_main_text, main_text
 
 LONG = "A first sentence, with a comma, that goes on for a while. "
@@ -27,3 +29,22 @@ def test_odd_pages(spark):
     assert main_text("<div>" * 3000 + "deep" + "</div>" * 3000) == "deep"
     rows = extract_main_text(spark.createDataFrame([(1, None, "old"), (2, "<p>ü😀</p>", "old")], "page_id long, html string, text string")).collect()
     assert [tuple(r) for r in rows] == [(1, "", 0), (2, "ü😀", 2)]
+
+
+def test_comments_go_and_wrappers_stay_whatever_their_length():
+    article = f"<h1>Title</h1><p>{LONG * 3}</p><p>{LONG * 4}</p>"
+    text = f"Title {(LONG * 3).strip()} {(LONG * 4).strip()}"
+    comments = f"<div class='comment'><p>{LONG * 2}</p></div>"  # made up, like all text here
+    assert main_text(f"<div class='layout-sidebar-left'>{article}<div class='comment-list'>{comments * 40}</div></div>") == text
+    assert main_text(f"<div id='post'>{article}</div><section class='comments-area'><p>{LONG * 90}</p></section>") == text
+    assert main_text(f"<div class='comments-open'>{article}</div><div class='left-sidebar'><p>{LONG}</p></div>") == text
+
+
+def test_broken_marks():
+    assert main_text("<![foo]><p>a <![if IE]>b<![endif]></p><![") == "a b"
+    assert main_text("<p>text</p><!-- never closed <p>hidden</p>") == "text"
+    assert main_text("<p>text</p><a href='x") == "text"
+    assert main_text("<p>3 < 4 & 5") == "3 < 4 & 5"
+    begin = time.perf_counter()
+    assert main_text("<b>" * 20_000 + "x" + "</i>" * 20_000) == "x"
+    assert time.perf_counter() - begin < 2
