@@ -25,6 +25,8 @@ PASSAGE, EDITS = 100, 0.06
 #: Items shorter than this count only where they stand word for word, as edits could make them anything.
 SHORTEST = 40
 BAND = 16
+#: Beyond so many shared q-grams, places in monotonous stretches are left out.
+MANY_HITS = 200_000
 #: Benchmark text that one search holds; a larger benchmark is searched in several parts.
 PART_BYTES = 4_000_000
 
@@ -36,20 +38,40 @@ def _plain(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"[^\pL\pN]+", " ")
 
 
-def aligned_edits(passage: np.ndarray, region: np.ndarray, band: int) -> int:
-    """Fewest edits between the passage and any part of the region, along diagonals 0 to ``band``.
+def fewest_edits(passages: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """For each row, the fewest edits between the passage and any part of the region along the band's diagonals.
 
-    The region is as long as the passage and the band together.
+    The regions are as long as the passages and the band together.
     """
-    width = band + 1
+    size = passages.shape[1]
+    width = regions.shape[1] - size + 1
     steps = np.arange(width)
-    far = len(passage) + 1
-    row = np.zeros(width, np.int64)
-    for i, letter in enumerate(passage):
+    row, far = np.zeros((len(passages), width), np.int64), np.full((len(passages), 1), size + 1)
+    for i in range(size):
         # On a diagonal, a letter is kept or replaced; from the next one, it is left out.
-        best = np.minimum(row + (region[i : i + width] != letter), np.append(row[1:], far) + 1)
-        row = np.minimum.accumulate(best - steps) + steps
-    return int(row.min())
+        best = np.minimum(row + (regions[:, i : i + width] != passages[:, i : i + 1]), np.concatenate([row[:, 1:], far], axis=1) + 1)
+        row = np.minimum.accumulate(best - steps, axis=1) + steps
+    return row.min(axis=1)
+
+
+def _periodic(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Places deep inside long stretches that repeat a few letters over and over.
+
+    A passage around such a place stands at the stretch's beginning or end as well, so the
+    place can be left out of a search.
+    """
+    deep, reach = np.zeros(len(raw), bool), PASSAGE + 2 * BAND
+    last = len(raw) - 2 * reach
+    if last <= 0:
+        return deep
+    for period in range(1, Q + 1):
+        same = np.zeros(len(raw) + 1, np.int64)
+        same[period + 1 :] = raw[period:] == raw[:-period]
+        for first in range(period):  # a text doesn't go on from the one before
+            same[np.minimum(at[:-1] + first, len(raw) - 1) + 1] = 0
+        total = np.cumsum(same)
+        deep[reach : reach + last] |= total[2 * reach : 2 * reach + last] - total[:last] == 2 * reach
+    return deep
 
 
 class _Index:
@@ -66,6 +88,7 @@ class _Index:
         item = np.repeat(np.arange(len(size)), size)
         place = np.arange(len(item))
         place = place[(place + Q <= self.stop[item]) & (size[item] >= SHORTEST)]
+        place = place[~_periodic(self.raw, at)[place]]
         grams = Spans(BYTE_CODE[self.raw]).hashes(place, place + Q)
         order = np.argsort(grams, kind="stable")
         self.grams, self.place, self.item = grams[order], place[order], item[place[order]]
@@ -96,8 +119,18 @@ class _Index:
                 text = int(np.searchsorted(at, begin[i], "right")) - 1
                 found[text].update((int(self.ids[k]), 0) for k in self.short[low[i] : high[i]])
 
+    def _align(self, starts: np.ndarray, size: int, text: np.ndarray, diagonal: int) -> int:
+        """Fewest edits of the passages from ``starts`` on in a text, near the band that begins at ``diagonal``."""
+        length, left = size + 2 * BAND, int(starts[0]) + diagonal - BAND // 2
+        around = np.full(length + len(starts), -1)  # blank where it reaches beyond the text
+        inside = text[max(left, 0) : max(left + len(around), 0)]
+        around[max(-left, 0) : max(-left, 0) + len(inside)] = inside
+        window = np.lib.stride_tricks.sliding_window_view
+        passages = window(self.raw[starts[0] : starts[-1] + size], size)
+        return int(fewest_edits(passages, window(around, length)[: len(starts)]).min())
+
     def search(self, texts: pa.Array) -> list[dict[int, int]]:
-        """Per text the items with a passage in it and the edits of the first one found."""
+        """Per text the items with a passage in it and its edits."""
         found: list[dict[int, int]] = [{} for _ in range(len(texts))]
         raw, at = byte_spans(_plain(texts))
         self._whole(raw, at, found)
@@ -108,6 +141,9 @@ class _Index:
         here = np.flatnonzero(self.maybe[grams >> np.uint64(42)])
         low, high = (np.searchsorted(self.grams, grams[here], side) for side in ("left", "right"))
         count = high - low
+        if count.sum() > MANY_HITS:
+            telling = ~_periodic(raw, at)[here]
+            here, low, count = here[telling], low[telling], count[telling]
         spot = np.repeat(here, count)
         which = np.arange(len(spot)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
         place, item = self.place[which], self.item[which]
@@ -117,22 +153,27 @@ class _Index:
         for shift in (0, BAND // 2):  # bands overlap by half
             band = (spot - place + len(self.raw) + shift) // BAND
             order = np.lexsort((place, band, item, text))
-            t, m, d, p, s = text[order], item[order], band[order], place[order], spot[order]
+            t, m, d, p = text[order], item[order], band[order], place[order]
+            once = np.ones(len(t), bool)
+            once[1:] = (p[1:] != p[:-1]) | (d[1:] != d[:-1]) | (m[1:] != m[:-1]) | (t[1:] != t[:-1])
+            t, m, d, p = t[once], m[once], d[once], p[once]
             ahead = np.minimum(np.arange(len(t)) + self.bound[m] - 1, max(len(t) - 1, 0))
             full = (np.arange(len(t)) + self.bound[m] - 1 < len(t)) & (t[ahead] == t) & (m[ahead] == m) & (d[ahead] == d) & (p[ahead] - p <= self.length[m] - Q)
+            region, tried = None, 0
             for i in np.flatnonzero(full).tolist():
                 if self.ids[m[i]] in found[t[i]]:
                     continue
-                size, budget = int(self.length[m[i]]), int(self.budget[m[i]])
-                begin = min(int(p[i]), int(self.stop[m[i]]) - size)
-                start = int(s[i]) - (int(p[i]) - begin) - BAND
-                left = max(start, int(at[t[i]]))
-                region = np.full(size + 2 * BAND, -1)  # blank where it reaches beyond the text
-                here = raw[left : min(start + len(region), int(at[t[i] + 1]))]
-                region[left - start : left - start + len(here)] = here
-                edits = aligned_edits(self.raw[begin : begin + size], region, 2 * BAND)
-                if edits <= budget:
-                    found[t[i]][int(self.ids[m[i]])] = edits
+                if region != (t[i], m[i], d[i]):
+                    region, tried = (t[i], m[i], d[i]), 0
+                # All passages of the item that hold these q-grams, but those already tried in this band.
+                size = int(self.length[m[i]])
+                first = max(int(p[ahead[i]]) + Q - size, int(self.begin[m[i]]), tried)
+                tried = max(min(int(p[i]), int(self.stop[m[i]]) - size) + 1, tried)
+                if first < tried:
+                    diagonal = int(d[i]) * BAND - len(self.raw) - shift - int(at[t[i]])
+                    edits = self._align(np.arange(first, tried), size, raw[at[t[i]] : at[t[i] + 1]], diagonal)
+                    if edits <= self.budget[m[i]]:
+                        found[t[i]][int(self.ids[m[i]])] = edits
         return found
 
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from rentlake.llm.contamination import aligned_edits, benchmark_passages
+from rentlake.llm.contamination import benchmark_passages, fewest_edits
 from rentlake.llm.licenses import TEMPLATES, find_licenses
 
 
@@ -27,7 +27,7 @@ def test_alignment_matches_the_full_table():
         b = [rnd.randrange(3) for _ in range(rnd.randrange(0, 25))]
         region = np.full(len(a) + 60, -1)
         region[len(a) : len(a) + len(b)] = b
-        assert aligned_edits(np.array(a), region, 60) == distance(a, b)
+        assert fewest_edits(np.array([a]), region[None]).tolist() == [distance(a, b)]
 
 
 def test_edited_passages_are_found(spark):
