@@ -25,7 +25,9 @@ RESCALED = 16
 #: Added to every piece's count, so that an unseen piece is unlikely but possible.
 SMOOTHING = 0.5
 UNKNOWN = "und"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
+#: Text that is looked through at once; pieces at every place of it take a hundred times as much memory.
+PART_BYTES = 500_000
 
 
 def _vocabulary(ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +101,7 @@ def _count_pieces(ranks: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, total = _vocabulary(ranks), {}
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", PART_BYTES):
                 words = split_words(_letters(part.column("text")))
                 text = words.text_of_word()
                 _, where, of = np.unique(words.hashes, return_index=True, return_inverse=True)
@@ -134,6 +136,17 @@ def learn_languages(docs: DataFrame, tokenizer_dir: str | None = None) -> dict[s
     return model
 
 
+def with_unknown(model: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The model with ``und`` as one more language, in which all pieces are equally likely.
+
+    It wins where a text resembles none of the learned languages.
+    """
+    if not model:
+        return model
+    whole = np.any([*model.values()], axis=0)
+    return model | {UNKNOWN: whole / whole.sum()}
+
+
 def identify_languages(model: dict[str, np.ndarray], tokenizer_dir: str | None = None):
     """A column function from text to ``lang_pred`` and ``score``, the language's share of the likelihood.
 
@@ -148,7 +161,7 @@ def identify_languages(model: dict[str, np.ndarray], tokenizer_dir: str | None =
         known, values = np.zeros(0, np.uint64), np.zeros((0, len(names)))
         for batch in batches:
             out = []
-            for part in chunks(pa.RecordBatch.from_arrays([batch], ["text"]), "text"):
+            for part in chunks(pa.RecordBatch.from_arrays([batch], ["text"]), "text", PART_BYTES):
                 texts = part.column("text")
                 letters = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False) & bool(names)
                 if not names:
@@ -161,9 +174,8 @@ def identify_languages(model: dict[str, np.ndarray], tokenizer_dir: str | None =
                 if len(known) > CACHED_WORDS:
                     keep = np.isin(known, hashes)
                     known, values = known[keep], values[keep]
-                known, values = np.concatenate([known, hashes[new]]), np.concatenate([values, likely])
-                order = np.argsort(known)
-                known, values = known[order], values[order]
+                place = np.searchsorted(known, hashes[new])  # both are sorted
+                known, values = np.insert(known, place, hashes[new]), np.insert(values, place, likely, axis=0)
                 sums = np.zeros((len(words.hashes) + 1, len(names)))
                 np.cumsum(values[np.searchsorted(known, hashes)][of], axis=0, out=sums[1:])
                 total = sums[words.first[1:]] - sums[words.first[:-1]]

@@ -13,6 +13,7 @@ hashes are; the anchor's name only brings them together, so that 32 bits do for
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql.types import BinaryType, StringType, StructType
 from rentlake.llm.words import byte_spans, chunks, mix, shingle_hashes, span_hashes, split_words
 
 ROUNDS = 2
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _NO_ID = np.iinfo(np.int64).max
 #: Pairs of 32-bit numbers share a column, as these rows are most of what travels: ``name`` is the anchor's name and the
 #: text's version, ``place`` the number of repeated windows and the first window's word. ``windows`` has eight bytes for each hash.
@@ -211,30 +213,40 @@ def _unpacked(packed: pa.Array) -> pa.Array:
     return pa.array(_unpack(packed), pa.binary()).cast(pa.string())
 
 
+def _left(text: bytes, gone: np.ndarray) -> bytes:
+    """The text without the marked words and the space behind each."""
+    places = np.array([m.start() for m in _WORD.finditer(text)] + [len(text)])
+    edge = np.flatnonzero(np.diff(np.concatenate([[0], gone.astype(int), [0]])))
+    keep = np.concatenate([[0], places[edge], [len(text)]])
+    return b"".join(text[a:b] for a, b in zip(keep[::2], keep[1::2]))
+
+
 @F.arrow_udf(StructType().add("n_words", "long").add("n_removed", "long").add("kept", "string"))
-def _cut(packed: pa.Array, spans: pa.Array) -> pa.Array:
-    """Each text without the words in its spans, the rest joined by single spaces."""
+def _cut(packed: pa.Array, spans: pa.Array, keep_spacing: pa.Array) -> pa.Array:
+    """Each text without the words in its spans, the rest joined by single spaces or spaced as it was."""
     totals, removed, kept = [], [], []
-    for text, cuts in zip(_unpack(packed), spans):
+    for text, cuts, spaced in zip(_unpack(packed), spans, keep_spacing.to_pylist()):
         words = (text or b"").split()
         gone = np.zeros(len(words) + 1, np.int64)
         if cuts.is_valid and len(cuts.values):
             np.add.at(gone, cuts.values.to_numpy() >> 32, 1)
             np.add.at(gone, cuts.values.to_numpy() & 0xFFFFFFFF, -1)
-            words = [w for w, g in zip(words, np.cumsum(gone)[:-1].tolist()) if not g]
+            gone = np.cumsum(gone)
+            words = [w for w, g in zip(words, gone[:-1].tolist()) if not g]
         totals.append(len(gone) - 1)
         removed.append(len(gone) - 1 - len(words))
-        kept.append(b" ".join(words).decode())
+        kept.append((_left(text or b"", gone[:-1] > 0) if spaced else b" ".join(words)).decode())
     return pa.StructArray.from_arrays([pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["n_words", "n_removed", "kept"])
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", text: str = "text", keep_spacing: bool = False) -> DataFrame:
     """Each document with ``n_words``, ``n_removed`` and ``kept``, its text without repeated passages.
 
     A word goes if it lies in ``window`` consecutive words that also start somewhere in a
     document with a smaller id; the input alone decides, not what is left. Null and empty
     texts have no words. Rows with the same id never remove each other's words, and a null
-    id counts as larger than any other. Columns named like the three results are replaced.
+    id counts as larger than any other. The words of ``kept`` are joined by single spaces, or
+    with ``keep_spacing`` stand as in the text. Columns named like the three results are replaced.
     """
     results = ("n_words", "n_removed", "kept")
     others = [c for c in docs.columns if c.lower() not in (*results, text.lower())]
@@ -245,6 +257,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, doc_id: str = "d
     spans = spans.groupBy("doc", "version").agg(F.collect_list("span").alias("spans")).select(F.col("doc").alias("of_doc"), F.col("version").alias("of_version"), "spans")
     source = source.select("row", F.coalesce("doc", F.lit(_NO_ID)).alias("doc"), "version", _packed("text").alias("packed"))
     joined = source.join(spans, (F.col("doc") == F.col("of_doc")) & (F.col("version") == F.col("of_version")), "left")
-    kept = joined.select("row", "packed", _cut("packed", "spans").alias("result"))
+    kept = joined.select("row", "packed", _cut("packed", "spans", F.lit(keep_spacing)).alias("result"))
     columns = [F.col("row")[c].alias(c) if c in others else _unpacked("packed").alias(c) for c in docs.columns if c.lower() not in results]
     return kept.select(*columns, "result.*")
