@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 from rentlake.llm import contamination, languages, near_duplicates, packing, substrings
 from rentlake.sources.catalog import new_location, read_table
 
+#: Benchmark items shorter than this don't make a document go.
+LEAST_BYTES = 20
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without text in any language that the labelled ones teach."""
-    identify = languages.identify_languages(languages.learn_languages(docs))
+    """Drops documents whose text resembles none of the languages that the labelled ones teach; without labels all stay."""
+    model = languages.learn_languages(docs)
+    if not model:
+        return docs
+    identify = languages.identify_languages(languages.with_unknown(model))
     return docs.where(identify("text")["lang_pred"] != languages.UNKNOWN)
 
 
@@ -25,16 +31,19 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts passages that an earlier document holds; a text without any stays as it is, one with nothing left goes."""
-    found = substrings.remove_repeated_passages(docs)
+    """Cuts passages that an earlier document holds out of the text; one with nothing left goes."""
+    found = substrings.remove_repeated_passages(docs, keep_spacing=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     found = found.where("n_removed = 0 or n_removed < n_words").withColumn("text", text)
     return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
-    passages = contamination.benchmark_passages(read_table(spark, folder, "benchmark"))
+    """Drops documents that hold a passage of the benchmark.
+
+    Items of a word or two stand in many texts that never saw the benchmark, and don't count.
+    """
+    passages = contamination.benchmark_passages(read_table(spark, folder, "benchmark").where(F.octet_length("text") >= LEAST_BYTES))
     return docs.where(F.size(passages("text")) == 0)
 
 
