@@ -20,6 +20,7 @@ TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "BSD-3-Clause": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
     "BSL-1.0 permission": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
     "CC-BY-3.0": "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
@@ -35,6 +36,8 @@ TEMPLATES = {
     "CDDL-1.0": "The contents of this file are subject to the terms of the Common Development and Distribution License",
     "EPL": "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-2.0 header": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "GPL-3.0 header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "GPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     "LGPL-2.1 header": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
@@ -76,9 +79,19 @@ def _hashed(mask: int) -> Column:
     return F.transform("shingles", lambda x: x.bitwiseXOR(F.lit(mask)))
 
 
-def _places(starts: Column, notice: set[int], masks: list[int], size: int, stride: int) -> Column:
+def _windows_at(hit: Column, size: int, stride: int) -> Column:
+    """Starts of the windows that hold a place."""
+    last = F.floor((F.greatest(F.size("shingles") - size + 1, F.lit(1)) - 1) / stride)
+    low, high = F.greatest(F.ceil((hit - size) / stride), F.lit(0)), F.least(F.floor((hit - 1) / stride), last)
+    return F.when(low <= high, F.transform(F.sequence(low, high), lambda k: (k * stride + 1).cast("int"))).otherwise(F.array().cast("array<int>"))
+
+
+def _places(notice: set[int], masks: list[int], size: int, stride: int) -> Column:
     """Windows that share a band with the notice and have enough of its shingles around them: ``start`` and ``share``."""
     least = [min(x ^ m for x in notice) for m in masks]
+    # Only windows with a shingle that is the notice's least one in some band can share that band.
+    hits = F.filter("near", lambda n: n["shingle"].isin([v ^ m for v, m in zip(least, masks)]))
+    starts = F.array_distinct(F.flatten(F.transform(hits, lambda n: _windows_at(n["place"], size, stride))))
     target = F.array(*map(F.lit, sorted(notice)))
 
     def shares_band(i: Column) -> Column:
@@ -117,18 +130,20 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, doc_
     spark = docs.sparkSession
     notices = spark.createDataFrame([*templates.items()], "license string, text string").select("license", _shingles(_words(F.col("text"))).alias("shingles")).collect()
     telling = sorted(set().union(*map(_telling_words, templates.values())))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where(reduce(Column.__or__, [F.contains(F.lower("text"), F.lit(w)) for w in telling]))
+    # The explosion of one text keeps Spark from lower-casing it anew for each word looked for.
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.explode(F.array(F.lower(F.col(text)))).alias("text"))
+    rows = rows.where(reduce(Column.__or__, [F.contains("text", F.lit(w)) for w in telling]))
     rows = rows.select("doc_id", _words(F.col("text")).alias("words")).select("doc_id", _shingles(F.col("words")).alias("shingles"))
     masks = [m - 2**63 for m in map(Random(BANDS).getrandbits, [64] * BANDS)]
     known = [n["shingles"] for n in notices]
     # A window shares a band only if it holds the shingle that is the notice's least one there.
     least = sorted({min(notice, key=lambda x: x ^ m) for notice in known for m in masks})
     rows = rows.select("doc_id", F.when(F.arrays_overlap("shingles", F.array(*map(F.lit, least))), F.col("shingles")).alias("shingles"))
-    rows = rows.select("doc_id", "shingles", *(_hashed(m).alias(f"band{i}") for i, m in enumerate(masks)))
+    near = F.filter(F.transform("shingles", lambda x, i: F.struct((i + 1).alias("place"), x.alias("shingle"))), lambda n: n["shingle"].isin(least))
+    rows = rows.select("doc_id", "shingles", near.alias("near"), *(_hashed(m).alias(f"band{i}") for i, m in enumerate(masks)))
     places = []
     for i, size in enumerate(map(len, known)):
         stride = max(1, size // 8)
-        starts = F.sequence(F.lit(1), F.greatest(F.size("shingles") - size + 1, F.lit(1)), F.lit(stride))
-        places.append(F.when(F.col("shingles").isNotNull(), _places(starts, set(known[i]), masks, size, stride)).alias(f"places{i}"))
+        places.append(_places(set(known[i]), masks, size, stride).alias(f"places{i}"))
     found = [F.struct(F.lit(n["license"]).alias("license"), _best_share(i, known).alias("containment")) for i, n in enumerate(notices)]
     return rows.select("doc_id", *places).select("doc_id", F.explode(F.array(*found)).alias("found")).where("found.containment is not null").select("doc_id", "found.*")
