@@ -25,9 +25,11 @@ RESCALED = 16
 #: Added to every piece's count, so that an unseen piece is unlikely but possible.
 SMOOTHING = 0.5
 UNKNOWN = "und"
-CACHED_WORDS = 300_000
+#: How much less likely than by chance each piece of an unknown language is taken to be.
+DOUBT = 8
+CACHED_WORDS = 500_000
 #: Text that is looked through at once; pieces at every place of it take a hundred times as much memory.
-PART_BYTES = 500_000
+PART_BYTES = 1_000_000
 
 
 def _vocabulary(ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -137,14 +139,14 @@ def learn_languages(docs: DataFrame, tokenizer_dir: str | None = None) -> dict[s
 
 
 def with_unknown(model: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """The model with ``und`` as one more language, in which all pieces are equally likely.
+    """The model with ``und`` as one more language, in which all pieces are equally likely, and each unlikely.
 
-    It wins where a text resembles none of the learned languages.
+    It wins where a text resembles none of the learned languages, but not for a few rare words.
     """
     if not model:
         return model
     whole = np.any([*model.values()], axis=0)
-    return model | {UNKNOWN: whole / whole.sum()}
+    return model | {UNKNOWN: whole / whole.sum() / DOUBT}
 
 
 def identify_languages(model: dict[str, np.ndarray], tokenizer_dir: str | None = None):

@@ -1,5 +1,7 @@
 """The corpus pipeline on a small folder of tables."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -15,3 +17,19 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
+
+
+def test_language_stage_drops_unknown_languages_only(spark):
+    words = [f"{a}{b}{c}" for a in ("th", "wor", "re", "com") for b in ("e", "king", "ad", "ing") for c in ("", "s", "er", "ly")]
+    known = [(i, " ".join(words[(i * 7 + k * k) % len(words)] for k in range(2000)), "en") for i in range(200)]
+    docs = spark.createDataFrame([*known, (900, "日本語の文章は別の言語です。" * 5, None), (901, "the words", None)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {*range(200), 901}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == 202
+
+
+def test_line_breaks_stay_where_passages_are_cut(spark):
+    passage = " ".join(f"shared{k}" for k in range(20))
+    docs = spark.createDataFrame([(1, passage, 0), (2, f"First\n\nline\t{passage}\nlast  line", 0)], "doc_id long, text string, n_chars long")
+    assert {r.doc_id: r.text for r in corpus_pipeline.distinct_passages(spark, docs, "").collect()}[2] == "First\n\nline\tlast  line"
