@@ -120,7 +120,7 @@ def chunks(batch: pa.RecordBatch, text: str, size: int = CHUNK_BYTES) -> Iterato
     """Cut a batch between rows so that each part holds about ``size`` bytes of text."""
     if not batch.num_rows:
         return
-    _, at = byte_spans(batch.column(text).fill_null(""))
+    at = np.concatenate([[0], np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(), dtype=np.int64)])
     start = 0
     while start < batch.num_rows:
         stop = max(start + 1, int(np.searchsorted(at, at[start] + size, "right")) - 1)
