@@ -156,11 +156,16 @@ def listing_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def null_key_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Store the records that cannot be upserted (no listing id) and read them back."""
+    """Store the records that cannot be upserted (no listing id) and read them back.
+
+    The table's property ``quarantined_rows`` tells how many there are.
+    """
     raw = read_table(spark, tables, "raw_postings")
     held = raw.where(F.col("PostingId").isNull()).select("file_name", "row_no", F.lit("null_id").alias("reason"))
     save_table(held, "silver.postings_quarantine", "Records without a listing id; they stay in bronze.", SILVER_LABELS)
-    return spark.table("silver.postings_quarantine")
+    stored = spark.table("silver.postings_quarantine")
+    spark.sql(f"ALTER TABLE silver.postings_quarantine SET TBLPROPERTIES ('quarantined_rows' = '{stored.count()}')")
+    return stored
 
 
 # ---------------------------------------------------------------- tags
@@ -323,7 +328,7 @@ def write_sized_bronze(spark: SparkSession, tables: str) -> DataFrame:
     """Rewrite the raw records as few, evenly sized files in a new location and read them back."""
     raw = read_table(spark, tables, "raw_postings")
     target = new_location(spark, "bronze/postings_sized")
-    write_sized(raw, target, TARGET_FILE_BYTES)
+    write_sized(raw, target, ["file_name", "row_no"], TARGET_FILE_BYTES)
     return spark.read.parquet(target)
 
 

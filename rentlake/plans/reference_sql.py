@@ -240,6 +240,28 @@ UNPARSED_VALUES_REPORT_SQL = f"""SELECT field, raw_value, count(*) AS rows FROM
   UNION ALL SELECT 'floor_total', FloorTotal FROM raw_postings WHERE FloorTotal IS NOT NULL AND ({FLOOR_TOTAL}) IS NULL
 ) GROUP BY field, raw_value"""
 
+def _with_text(col: str) -> str:
+    return f"CASE WHEN regexp_matches({col}, '[^\\x20\\x09-\\x0D]') THEN 1 END"
+
+
+_USABLE = {"PostingId": "PostingId", "Price": PRICE_AMOUNT, "Area": AREA_AMOUNT, "PostingDate": POSTING_DATETIME, "FloorTotal": FLOOR_TOTAL}
+_cte(
+    "cells",
+    "\nUNION ALL ".join(
+        f"SELECT l.scrape_date, '{c}' AS column_name, count(r.file_name) AS records, "
+        f"count({_USABLE.get(c) or _with_text(c)}) AS usable"
+        " FROM landing_files l LEFT JOIN raw_postings r USING (file_name) GROUP BY l.scrape_date"
+        for c in STANDARD.split(", ")
+    ),
+)
+SCRAPE_HEALTH_BY_DAY_SQL = _with(
+    "SELECT d.scrape_date, d.column_name, d.records, d.usable, sum(b.usable) / nullif(sum(b.records), 0) AS usual_share,\n"
+    "  d.records = 0 OR coalesce(d.usable / nullif(d.records, 0) < usual_share / 2, FALSE) AS alarm\n"
+    "FROM cells d LEFT JOIN cells b ON b.column_name = d.column_name AND b.scrape_date BETWEEN d.scrape_date - 28 AND d.scrape_date - 1\n"
+    "GROUP BY d.scrape_date, d.column_name, d.records, d.usable",
+    "cells",
+)
+
 NULL_KEY_QUARANTINE_SQL = "SELECT file_name, row_no, 'null_id' AS reason FROM raw_postings WHERE PostingId IS NULL"
 
 # ---------------------------------------------------------------- silver
@@ -545,6 +567,16 @@ FROM (
     "staged",
 )
 
+COMPARABLE_LISTINGS_SQL = _with(
+    """SELECT id, CAST(rank AS INTEGER) AS rank, comparable_id, area_difference, comparable_price FROM (
+  SELECT a.id, b.id AS comparable_id, abs(a.area_amount - b.area_amount) AS area_difference, b.price_amount AS comparable_price,
+    row_number() OVER (PARTITION BY a.id ORDER BY abs(a.area_amount - b.area_amount), b.posting_date DESC, b.id) AS rank
+  FROM priced a JOIN priced b ON a.location = b.location AND a.rooms = b.rooms AND a.id <> b.id
+  WHERE a.area_amount > 0 AND b.area_amount > 0
+) WHERE rank <= 5""",
+    "priced",
+)
+
 TOP_EXPENSIVE_PER_LOCATION_SQL = _with(
     """SELECT location, CAST(rank AS INTEGER) AS rank, id, price_amount, area_amount FROM (
   SELECT location, id, price_amount, area_amount,
@@ -659,6 +691,7 @@ def by_job() -> dict[str, str]:
         "tag_slug_key": TAG_SLUG_KEY_SQL,
         "price_quality_report": PRICE_QUALITY_REPORT_SQL,
         "unparsed_values_report": UNPARSED_VALUES_REPORT_SQL,
+        "scrape_health_by_day": SCRAPE_HEALTH_BY_DAY_SQL,
         "null_key_quarantine": NULL_KEY_QUARANTINE_SQL,
         "silver_change_feed": SILVER_CHANGE_FEED_SQL,
         "listing_lifecycle": LISTING_LIFECYCLE_SQL,
@@ -691,6 +724,7 @@ def by_job() -> dict[str, str]:
         "flag_counts_by_location": FLAG_COUNTS_BY_LOCATION_SQL,
         "rent_per_sqm_by_location": RENT_PER_SQM_BY_LOCATION_SQL,
         "top_expensive_per_location": TOP_EXPENSIVE_PER_LOCATION_SQL,
+        "comparable_listings": COMPARABLE_LISTINGS_SQL,
         "monthly_listing_summary": MONTHLY_LISTING_SUMMARY_SQL,
         "weekday_posting_counts": WEEKDAY_POSTING_COUNTS_SQL,
         "poster_mix_by_location": POSTER_MIX_BY_LOCATION_SQL,

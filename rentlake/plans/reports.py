@@ -29,6 +29,8 @@ def priced() -> Column:
 
 # Days without a sighting after which a listing counts as probably withdrawn.
 STALE_AFTER_DAYS = 14
+# Days before a scrape day that tell how many usable values are usual.
+HEALTH_DAYS = 28
 # Relative standard deviation of the distinct-count sketch (5% is the promise).
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quartile sketch: 1/QUANTILE_ACCURACY of the group size.
@@ -277,6 +279,26 @@ def unparsed_values_report(spark: SparkSession, tables: str) -> DataFrame:
     return cells.groupBy("field", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def scrape_health_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Per scrape day and column: records, how many have a usable value, and an alarm where far fewer do than usual.
+
+    Usual is the share over all records of the ``HEALTH_DAYS`` days before. A day without
+    records raises an alarm for every column. The window runs over one row per day and column.
+    """
+    parsed = {
+        "PostingId": F.col("PostingId"), "Price": text.price_amount("Price"), "Area": text.area_amount("Area"),
+        "PostingDate": text.posting_timestamp("PostingDate"), "FloorTotal": text.strict_int(F.col("FloorTotal").cast("string")),
+    }
+    usable = [F.count(parsed[c] if c in parsed else F.when(F.col(c).rlike(r"[^\x20\x09-\x0D]"), 1)).alias(c) for c in STANDARD_COLUMNS]
+    counts = _dated_records(spark, tables).groupBy("scrape_date").agg(F.count(F.lit(1)).alias("records"), *usable)
+    days = read_table(spark, tables, "landing_files").select("scrape_date").distinct().join(counts, "scrape_date", "left").na.fill(0)
+    cells = days.unpivot(["scrape_date", "records"], STANDARD_COLUMNS, "column_name", "usable")
+    before = Window.partitionBy("column_name").orderBy(F.unix_date("scrape_date")).rangeBetween(-HEALTH_DAYS, -1)
+    cells = cells.withColumn("usual_share", F.try_divide(F.sum("usable").over(before), F.sum("records").over(before)))
+    fewer = F.try_divide("usable", "records") < F.col("usual_share") / 2
+    return cells.select("scrape_date", "column_name", "records", "usable", "usual_share", ((F.col("records") == 0) | F.coalesce(fewer, F.lit(False))).alias("alarm"))
+
+
 def duplicate_raw_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of two or more records with identical content (20 columns and any extra ones).
 
@@ -343,6 +365,32 @@ def poster_mix_by_location(spark: SparkSession, tables: str) -> DataFrame:
     return counts.select("location", "poster", "listings", (F.col("listings") / total).alias("share"))
 
 
+def comparable_listings(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    """For each priced listing the ``k`` others of its location and number of rooms that are closest in floor area.
+
+    Equal differences rank by later posting date, then by id. No group of listings is
+    compared in pairs: of each distinct area only the first ``k + 1`` listings can be among
+    anyone's ``k``, and only those of the ``k`` next smaller and larger areas.
+    """
+    in_calendar = F.to_date("posting_datetime").between(*(F.lit(d).cast("date") for d in listings.FACT_CALENDAR))
+    whole = priced() & (F.col("area_amount") > 0) & F.col("location").isNotNull() & F.col("rooms").isNotNull()
+    flats = listings.current_postings_frame(spark, tables).where(in_calendar & whole)
+    flats = flats.select("id", "location", "rooms", F.col("area_amount").alias("area"), "price_amount", (-F.unix_date(F.to_date("posting_datetime"))).alias("age"))
+    size = ["location", "rooms", "area"]
+    first = flats.withColumn("n", F.row_number().over(Window.partitionBy(*size).orderBy("age", "id"))).where(F.col("n") <= k + 1)
+    sizes = first.groupBy(*size).agg(F.collect_list(F.struct("area", "age", "id", "price_amount")).alias("flats"))
+    around = Window.partitionBy("location", "rooms").orderBy("area").rowsBetween(-k, k)
+    sizes = sizes.select(*size, F.flatten(F.collect_list("flats").over(around)).alias("near"))
+    others = F.transform(
+        F.filter("near", lambda f: f["id"] != F.col("id")),
+        lambda f: F.struct(F.abs(f["area"] - F.col("area")).alias("area_difference"), f["age"].alias("age"), f["id"].alias("id"), f["price_amount"].alias("price")),
+    )
+    ranked = flats.join(sizes, size).select("id", F.posexplode(F.slice(F.array_sort(others), 1, k)).alias("place", "other"))
+    return ranked.select(
+        "id", (F.col("place") + 1).alias("rank"), F.col("other.id").alias("comparable_id"), "other.area_difference", F.col("other.price").alias("comparable_price")
+    )
+
+
 # ---------------------------------------------------------------- estimates
 
 

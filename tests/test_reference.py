@@ -20,6 +20,7 @@ JOBS = {
     "tag_slug_key": listings.tag_slug_key,
     "price_quality_report": listings.price_quality_report,
     "unparsed_values_report": reports.unparsed_values_report,
+    "scrape_health_by_day": reports.scrape_health_by_day,
     "null_key_quarantine": listings.null_key_quarantine,
     "silver_change_feed": listings.silver_change_feed,
     "listing_lifecycle": reports.listing_lifecycle,
@@ -52,6 +53,7 @@ JOBS = {
     "flag_counts_by_location": reports.flag_counts_by_location,
     "rent_per_sqm_by_location": reports.rent_per_sqm_by_location,
     "top_expensive_per_location": reports.top_expensive_per_location,
+    "comparable_listings": reports.comparable_listings,
     "monthly_listing_summary": reports.monthly_listing_summary,
     "weekday_posting_counts": reports.weekday_posting_counts,
     "poster_mix_by_location": reports.poster_mix_by_location,

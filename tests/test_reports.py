@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from landing_files import STANDARD, listing
 from rentlake.plans import listings, reports
+from rentlake.sources.catalog import table_properties
+from rentlake.sources.sizing import write_sized
 
 VRACAR = "Opština Vračar"
 TAGS = [("Depozit", "additional", "deposit", 1), ("Lift", "other", "elevator", 1)]
@@ -89,3 +91,29 @@ def test_slices_follow_the_vocabulary(spark, tables, tmp_path):
     assert "pool" not in spark.table("gold.fact_postings_vracar").columns
     listings.publish_gold(spark, deliver(spark, str(tmp_path), [*TAGS, ("Bazen", "other", "pool", 2)]))
     assert rows(spark.table("gold.fact_postings_vracar").select("id", "elevator", "pool")) == [(1, 1, 1), (2, None, None)]
+
+
+def test_records_without_an_id_are_counted(spark, tables):
+    assert rows(listings.null_key_quarantine(spark, tables)) == [("a.tsv", 4, "null_id")]
+    assert table_properties(spark, "silver.postings_quarantine")["quarantined_rows"] == "1"
+
+
+def test_a_column_that_turns_unusable_raises_an_alarm(spark, tables):
+    health = {(r.scrape_date, r.column_name): tuple(r)[2:] for r in reports.scrape_health_by_day(spark, tables).collect()}
+    assert len(health) == 4 * len(STANDARD)
+    assert health[day(1, 1), "Price"] == (4, 2, None, False)
+    assert health[day(1, 3), "Price"] == (1, 1, 3 / 5, False)
+    assert health[day(2, 1), "FloorTotal"] == (1, 0, None, False)  # more than four weeks after the last files
+
+
+def test_comparables_are_the_closest_of_their_kind(spark, tables):
+    assert rows(reports.comparable_listings(spark, tables)) == [(1, 1, 2, 0.0, 600), (2, 1, 1, 0.0, 450)]
+
+
+def test_sized_files_hold_ranges_of_rows(spark, tmp_path):
+    df = spark.range(1000).selectExpr("concat('f', id % 10) AS file_name", "id AS row_no")
+    assert write_sized(df, f"{tmp_path}/sized", ["file_name", "row_no"], target_bytes=100, total_bytes=400) == 4
+    bounds = spark.read.parquet(f"{tmp_path}/sized").groupBy(F.input_file_name()).agg(F.min("file_name"), F.max("file_name"), F.count("*")).collect()
+    bounds = sorted(tuple(b)[1:] for b in bounds)
+    assert sum(b[2] for b in bounds) == 1000 and len(bounds) == 4
+    assert all(a[1] <= b[0] for a, b in zip(bounds, bounds[1:]))
