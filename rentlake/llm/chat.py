@@ -32,7 +32,8 @@ def reply_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
 
     ``messages`` has ``tree``, ``id`` (unique), ``parent`` (null for a first message) and
     ``score``. Paths rank by their mean score, then by leaf; ``branches`` keeps the first ones.
-    A message whose parent is missing starts a path.
+    A message whose parent is missing starts a path. Paths that lead into a circle of replies
+    have no first message and are left out.
     """
     ids = messages.select(F.col("id").alias("parent"), F.lit(True).alias("known"))
     nodes = messages.join(ids, "parent", "left").select("tree", "id", F.when(F.col("known"), F.col("parent")).alias("up"), F.coalesce("score", F.lit(0.0)).alias("score"))
@@ -41,15 +42,21 @@ def reply_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
     # ``up`` leads 2^round steps towards the root; ``found`` holds all messages up to that distance from a leaf.
     step = checkpointed(nodes.select(F.col("id").alias("at"), "up"))
     found = leaves.select("tree", F.col("id").alias("leaf"), "id", F.lit(0).alias("height"))
-    reach = 1
+    reach, before = 1, None
     while True:
         further = found.join(step, F.col("id") == F.col("at")).where("up is not null").select("tree", "leaf", F.col("up").alias("id"), (F.col("height") + reach).alias("height"))
         found = checkpointed(found.union(further))
         next_ = step.select(F.col("at").alias("up"), F.col("up").alias("far"))
         step = checkpointed(step.where("up is not null").join(next_, "up").select("at", F.col("far").alias("up")))
         reach *= 2
-        if step.where("up is not null").isEmpty():
+        # Every round ends some of the paths that have a first message; if none ended, only circles are left.
+        endless = step.where("up is not null")
+        left = endless.count()
+        if left in (0, before):
             break
+        before = left
+    if left:
+        found = found.join(endless.select(F.col("at").alias("leaf")), "leaf", "left_anti")
     scored = found.join(nodes.select("id", "score"), "id")
     ranks = scored.groupBy("tree", "leaf").agg(F.avg("score").alias("mean"), F.max("height").alias("top"))
     ranks = ranks.withColumn("rank", F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("mean"), "leaf")))

@@ -34,3 +34,9 @@ def test_branches_rank_by_score(spark):
     best = format_conversations(messages, branches=1).select(read_back(F.col("formatted")).alias("turns")).collect()
     assert [t.text for t in best[0].turns] == ["a", "c", "d"] and len(best) == 1
     assert format_conversations(messages.limit(0)).count() == 0
+
+
+def test_circles_of_replies_are_left_out(spark):
+    rows = [("t", "a", "c"), ("t", "b", "a"), ("t", "c", "b"), ("t", "hangs", "a"), ("t", "own", "own"), ("t", "m0", None)] + [("t", f"m{i}", f"m{i - 1}") for i in range(1, 12)]
+    messages = spark.createDataFrame(rows, "tree string, id string, parent string").withColumn("score", F.lit(1.0))
+    assert [(r.leaf, r.id, r.depth) for r in reply_paths(messages).orderBy("depth").collect()] == [("m11", f"m{i}", i) for i in range(12)]
