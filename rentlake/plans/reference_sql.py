@@ -240,6 +240,7 @@ UNPARSED_VALUES_REPORT_SQL = f"""SELECT field, raw_value, count(*) AS rows FROM
   UNION ALL SELECT 'floor_total', FloorTotal FROM raw_postings WHERE FloorTotal IS NOT NULL AND ({FLOOR_TOTAL}) IS NULL
 ) GROUP BY field, raw_value"""
 
+
 def _with_text(col: str) -> str:
     return f"CASE WHEN regexp_matches({col}, '[^\\x20\\x09-\\x0D]') THEN 1 END"
 
@@ -567,6 +568,22 @@ FROM (
     "staged",
 )
 
+_cte("offers", "SELECT id, area_amount AS area, " + ", ".join(f"trim(regexp_replace(lower({c}), '[\\x20\\x09-\\x0D]+', ' ', 'g')) AS {c}" for c in ("location", "street", "floor")) + " FROM cur", "cur")
+_cte("addressed", "SELECT * FROM offers WHERE location <> '' AND street <> '' AND floor <> '' AND area IS NOT NULL", "offers")
+_cte(
+    "chained",
+    """SELECT a.*, (SELECT count(DISTINCT s.area) FROM addressed s WHERE s.location = a.location AND s.street = a.street AND s.floor = a.floor
+    AND s.area <= a.area AND NOT EXISTS (SELECT 1 FROM addressed p WHERE p.location = s.location AND p.street = s.street AND p.floor = s.floor
+      AND p.area < s.area AND s.area - p.area <= 2)) AS chain
+FROM addressed a""",
+    "addressed",
+)
+UNIQUE_FLATS_SQL = _with(
+    """SELECT id, min(id) OVER flat AS flat_id, count(*) OVER flat AS listings FROM chained WINDOW flat AS (PARTITION BY location, street, floor, chain)
+UNION ALL SELECT id, id, 1 FROM offers WHERE id NOT IN (SELECT id FROM addressed)""",
+    "chained",
+)
+
 COMPARABLE_LISTINGS_SQL = _with(
     """SELECT id, CAST(rank AS INTEGER) AS rank, comparable_id, area_difference, comparable_price FROM (
   SELECT a.id, b.id AS comparable_id, abs(a.area_amount - b.area_amount) AS area_difference, b.price_amount AS comparable_price,
@@ -724,6 +741,7 @@ def by_job() -> dict[str, str]:
         "flag_counts_by_location": FLAG_COUNTS_BY_LOCATION_SQL,
         "rent_per_sqm_by_location": RENT_PER_SQM_BY_LOCATION_SQL,
         "top_expensive_per_location": TOP_EXPENSIVE_PER_LOCATION_SQL,
+        "unique_flats": UNIQUE_FLATS_SQL,
         "comparable_listings": COMPARABLE_LISTINGS_SQL,
         "monthly_listing_summary": MONTHLY_LISTING_SUMMARY_SQL,
         "weekday_posting_counts": WEEKDAY_POSTING_COUNTS_SQL,

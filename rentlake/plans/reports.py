@@ -31,6 +31,8 @@ def priced() -> Column:
 STALE_AFTER_DAYS = 14
 # Days before a scrape day that tell how many usable values are usual.
 HEALTH_DAYS = 28
+# Square metres by which the floor areas of two offers of one flat may differ.
+SAME_AREA = 2
 # Relative standard deviation of the distinct-count sketch (5% is the promise).
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quartile sketch: 1/QUANTILE_ACCURACY of the group size.
@@ -365,6 +367,26 @@ def poster_mix_by_location(spark: SparkSession, tables: str) -> DataFrame:
     return counts.select("location", "poster", "listings", (F.col("listings") / total).alias("share"))
 
 
+def unique_flats(spark: SparkSession, tables: str) -> DataFrame:
+    """Each current listing's flat: those of one location, street and floor whose floor areas form a chain.
+
+    Neighbours in the order of area belong together if they differ by at most ``SAME_AREA``,
+    so a flat ends at a wider gap, and no pairs are compared. Listings of equal area are
+    counted before the gaps are looked for. Without a full address or area, a listing is a
+    flat of its own.
+    """
+    place = ["location", "street", "floor"]
+    plain = {c: F.trim(F.regexp_replace(F.lower(c), r"[\x20\x09-\x0D]+", " ")) for c in place}
+    offers = listings.current_postings_frame(spark, tables).select("id", *[F.nullif(plain[c], F.lit("")).alias(c) for c in place], F.col("area_amount").alias("area"))
+    sizes = offers.dropna(subset=[*place, "area"]).groupBy(*place, "area").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    by_area = Window.partitionBy(*place).orderBy("area")
+    sizes = sizes.withColumn("gap", F.when(F.col("area") - F.lag("area").over(by_area) > SAME_AREA, 1).otherwise(0))
+    flat = Window.partitionBy(*place, "chain")
+    sizes = sizes.withColumn("chain", F.sum("gap").over(by_area)).select(*place, "area", F.min("first").over(flat).alias("flat"), F.sum("n").over(flat).alias("n"))
+    found = offers.join(sizes, [*place, "area"], "left")
+    return found.select("id", F.coalesce("flat", "id").alias("flat_id"), F.coalesce("n", F.lit(1)).cast("long").alias("listings"))
+
+
 def comparable_listings(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """For each priced listing the ``k`` others of its location and number of rooms that are closest in floor area.
 

@@ -53,6 +53,7 @@ JOBS = {
     "flag_counts_by_location": reports.flag_counts_by_location,
     "rent_per_sqm_by_location": reports.rent_per_sqm_by_location,
     "top_expensive_per_location": reports.top_expensive_per_location,
+    "unique_flats": reports.unique_flats,
     "comparable_listings": reports.comparable_listings,
     "monthly_listing_summary": reports.monthly_listing_summary,
     "weekday_posting_counts": reports.weekday_posting_counts,

@@ -110,6 +110,16 @@ def test_comparables_are_the_closest_of_their_kind(spark, tables):
     assert rows(reports.comparable_listings(spark, tables)) == [(1, 1, 2, 0.0, 600), (2, 1, 1, 0.0, 450)]
 
 
+def test_offers_of_one_flat_form_a_chain_of_areas(spark, tmp_path):
+    offers = [(1, "40 m2", " Njegoševa  1"), (2, "42 m2", "njegoševa 1"), (3, "44 m2", "Njegoševa 1"), (4, "46,5 m2", "Njegoševa 1"), (5, "40 m2", " "), (6, "40 m2", None), (7, None, "Njegoševa 1")]
+    records = [("a.tsv", i, {**listing(i), "Area": area, "Street": street, "Floor": "2"}) for i, area, street in offers]
+    raw = spark.createDataFrame([(n, i, *(r[c] for c in STANDARD)) for n, i, r in records], "file_name string, row_no int, " + ", ".join(f"{c} string" for c in STANDARD))
+    raw.withColumn("PostingId", F.col("PostingId").cast("bigint")).write.parquet(f"{tmp_path}/raw_postings.parquet")
+    landed = spark.createDataFrame([("a.tsv", day(1, 1), dt.datetime(2026, 1, 1))], "file_name string, scrape_date date, arrived_at timestamp_ntz")
+    landed.write.parquet(f"{tmp_path}/landing_files.parquet")
+    assert rows(reports.unique_flats(spark, str(tmp_path))) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1), (6, 6, 1), (7, 7, 1)]
+
+
 def test_sized_files_hold_ranges_of_rows(spark, tmp_path):
     df = spark.range(1000).selectExpr("concat('f', id % 10) AS file_name", "id AS row_no")
     assert write_sized(df, f"{tmp_path}/sized", ["file_name", "row_no"], target_bytes=100, total_bytes=400) == 4
