@@ -2,16 +2,17 @@
 
 A document's set holds its distinct word shingles. Its signature is one 16-bit MinHash
 value for each of 48 hash functions; two sets differ in about (1 - similarity) * 48 of
-them. The signature is split into 12 chunks of 4. If two signatures differ in at most
-23 values, some chunk differs in at most one, so every document is filed under each chunk
-with each one value left out: all pairs within the distance share an entry. At a
-similarity of 0.8, about one pair in a million lies beyond it.
-
-Pairs within an entry are never written out. Equal sets are one class from the start, and
-each class is compared with one leader, the most central class that it shares an entry
-with; confirmed links join groups. Groups that still share entries form a family. In every
-family, the classes outside its largest group are compared with all others in blocks, by
-matrix products over their whole shingle sets, so that no link between groups is missed.
+them. The signature is split into 12 chunks of 4, and every document is filed under each
+chunk with each one value left out. Two documents share an entry if some chunk differs in
+at most one value; at a similarity of 0.8, about one pair in a billion does not.
+
+Equal sets are one class from the start. Each class is compared with one leader, the most
+central class that it shares an entry with, and belongs to its cluster if their signatures
+are close; confirmed links join groups. What is left are pairs of classes in different
+groups. Within a cluster, where most signatures are close, they are compared in blocks, by
+matrix products over whole shingle sets. Across clusters, only pairs that share an entry and
+have close signatures are, so that texts with little more than a common passage cost next
+to nothing, however many there are.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -31,8 +32,12 @@ from rentlake.llm.words import Words, chunks, mix, shingle_hashes, span_hashes,
 
 CHUNKS, CHUNK = 12, 4
 VALUES = CHUNKS * CHUNK
-MAX_DISTANCE = 2 * CHUNKS - 1
-BLOCK = 200
+#: Signatures that differ in more values are not close; at a similarity of 0.8, one pair in 10^11 is beyond it.
+MAX_DISTANCE = 30
+#: Classes of one side of a block, and their shingles, at most on average.
+BLOCK, BLOCK_SHINGLES = 1000, 1_000_000
+#: Classes of an entry that are compared with each other at once.
+ENTRY_BLOCK = 2000
 _COLUMNS = 8192
 
 _FACTORS = np.random.default_rng(71).integers(1, 2**63, (2, VALUES), dtype=np.uint64) | np.uint64(1)
@@ -113,6 +118,61 @@ def _confirm(size: int, percent: int):
     return run
 
 
+def _close_pairs(percent: int):
+    """Pairs of classes in one part, of different clusters and groups, whose sizes and signatures are close.
+
+    Rows come sorted by part and size. Each is compared with the next one, the one after that
+    and so on, all rows at once, until the sizes differ too much.
+    """
+
+    def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        part, size, name, cluster, group = (rows.column(c).to_numpy() for c in ("part", "size", "class", "cluster", "group"))
+        values = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint16).reshape(-1, VALUES)
+        stop = np.searchsorted(part, part, "right")
+        a, step = np.arange(len(part)), 0
+        while len(a):
+            step += 1
+            a = a[a + step < stop[a]]
+            a = a[100 * size[a] >= percent * size[a + step]]
+            b = a + step
+            apart = (cluster[a] != cluster[b]) & (group[a] != group[b])
+            x, y = a[apart], b[apart]
+            close = (values[x] != values[y]).sum(axis=1) <= MAX_DISTANCE
+            x, y = name[x[close]], name[y[close]]
+            if len(x):
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            part = batch.column("part").to_numpy()
+            last = int(np.searchsorted(part, part[-1]))  # the last part may go on in the next batch
+            if rest and (last or rest[-1].column("part")[-1].as_py() != part[0]):
+                yield from pairs(pa.Table.from_batches([*rest, batch.slice(0, last)]))
+                rest = []
+            elif last:
+                yield from pairs(pa.Table.from_batches([batch.slice(0, last)]))
+            rest.append(batch.slice(last))
+        if rest:
+            yield from pairs(pa.Table.from_batches(rest))
+
+    return run
+
+
+def _links_across_clusters(entries: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between classes of different clusters that share an entry but are not in one group yet."""
+    # An entry with very many classes is dealt over parts, one for any two of its blocks.
+    blocks = F.ceil(F.col("members") / ENTRY_BLOCK).cast("int")
+    block = F.pmod(F.xxhash64("class"), blocks).cast("int")
+    dealt = entries.select("class", "entry", block.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    parts = dealt.select("class", F.xxhash64("entry", F.least("own", "other"), F.greatest("own", "other")).alias("part"))
+    rows = parts.join(classes, "class").repartition("part").sortWithinPartitions("part", "size")
+    close = checkpointed(rows.mapInArrow(_close_pairs(percent), "a long, b long").distinct())
+    return _confirmed(close, texts, size, percent)
+
+
 def _compare_blocks(size: int, percent: int):
     """Links between the two sides of a block pair: for each left class, one to each group that it reaches."""
 
@@ -120,19 +180,22 @@ def _compare_blocks(size: int, percent: int):
         rows = rows.combine_chunks()
         left = rows.column("left").to_numpy()
         name, group = rows.column("class").to_numpy(), rows.column("group").to_numpy()
-        text = rows.column("text").combine_chunks()
-        sets, first = _shingle_sets(split_words(text, lower=True), size)
+        sets, first = _shingle_sets(split_words(rows.column("text").combine_chunks(), lower=True), size)
         count = np.diff(first)
         row = np.repeat(np.arange(len(count)), count)
         _, column = np.unique(sets, return_inverse=True)
+        # Only shingles of both sides count for the intersections.
+        of_left = np.bincount(column, left[row])
+        both = (of_left > 0) & (of_left < np.bincount(column))
+        row, column = row[both[column]], (np.cumsum(both) - 1)[column[both[column]]]
         order = np.argsort(column, kind="stable")
         row, column = row[order], column[order]
         sides = [np.flatnonzero(left), np.flatnonzero(~left)]
         place = np.zeros(len(count), np.int64)
         for side in sides:
             place[side] = np.arange(len(side))
-        same = np.zeros([len(side) for side in sides], np.float32)
-        for begin in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        same = np.zeros([len(side) for side in sides])
+        for begin in range(0, int(both.sum()), _COLUMNS):
             part = slice(*np.searchsorted(column, [begin, begin + _COLUMNS]))
             held = [np.zeros((len(side), _COLUMNS), np.float32) for side in sides]
             for matrix, of_side in zip(held, (left[row[part]], ~left[row[part]])):
@@ -146,22 +209,30 @@ def _compare_blocks(size: int, percent: int):
     return run
 
 
-def _links_between_groups(entries: DataFrame, groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between classes that share an entry but are not in one group yet."""
-    members = entries.select("entry", "class").join(groups.withColumnRenamed("node", "class"), "class", "left").select("entry", "class", F.coalesce("component", "class").alias("group"))
-    members = checkpointed(members)
-    mixed = members.groupBy("entry").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    families = components(members.join(mixed, "entry").select(F.col("group").alias("a"), F.col("low").alias("b")).distinct()).select(F.col("node").alias("group"), F.col("component").alias("family"))
-    rows = members.select("class", "group").distinct().join(families, "group")
-    sizes = rows.groupBy("family", "group").agg(F.count("*").alias("members")).groupBy("family").agg(F.max(F.struct("members", "group")).alias("largest"), F.sum("members").alias("all"))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("count") / BLOCK)).cast("int")
-    rows = checkpointed(rows.join(sizes, "family").select("class", "group", "family", (F.col("group") != F.col("largest.group")).alias("left"), F.col("all").alias("count"), (F.col("all") - F.col("largest.members")).alias("left_count")))
-    block = F.pmod(F.xxhash64("class"), blocks).cast("int")
-    left_blocks = F.greatest(F.lit(1), F.ceil(F.col("left_count") / BLOCK)).cast("int")
-    every = rows.select("class", "group", "family", F.lit(False).alias("left"), F.explode(F.sequence(F.lit(0), left_blocks - 1)).alias("i"), block.alias("j"))
-    asked = rows.where("left").select("class", "group", "family", "left", F.pmod(F.xxhash64("class"), left_blocks).cast("int").alias("i"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("j"))
+def _links_within_clusters(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between classes of one cluster that are not in one group yet.
+
+    The classes outside a cluster's largest group are compared with all others, in blocks.
+    """
+    groups = classes.groupBy("cluster", "group").agg(F.count("*").alias("members"), F.sum("size").alias("shingles"))
+    sizes = groups.groupBy("cluster").agg(F.max(F.struct("members", "group", "shingles")).alias("largest"), F.sum("members").alias("members"), F.sum("shingles").alias("shingles")).where("members > largest.members")
+
+    def blocks(members: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(members / BLOCK, shingles / BLOCK_SHINGLES)).cast("int")
+
+    sizes = sizes.select("cluster", F.col("largest.group").alias("largest"), blocks(F.col("members"), F.col("shingles")).alias("blocks"), blocks(F.col("members") - F.col("largest.members"), F.col("shingles") - F.col("largest.shingles")).alias("left_blocks"))
+    rows = checkpointed(classes.select("class", "cluster", "group").join(sizes, "cluster"))
+    own, left_own = (F.pmod(F.xxhash64("class"), F.col(n)).cast("int") for n in ("blocks", "left_blocks"))
+    every = rows.select("class", "group", "cluster", F.lit(False).alias("left"), F.explode(F.sequence(F.lit(0), F.col("left_blocks") - 1)).alias("i"), own.alias("j"))
+    asked = rows.where("group <> largest").select("class", "group", "cluster", F.lit(True).alias("left"), left_own.alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"))
     compared = every.union(asked).join(texts, "class")
-    return checkpointed(compared.groupBy("family", "i", "j").applyInArrow(_compare_blocks(size, percent), "a long, b long"))
+    return compared.groupBy("cluster", "i", "j").applyInArrow(_compare_blocks(size, percent), "a long, b long")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs of classes ``a`` and ``b`` whose texts are similar enough."""
+    both = pairs.join(texts.withColumnRenamed("class", "a"), "a").join(texts.withColumnsRenamed({"class": "b", "text": "other_text"}), "b")
+    return both.mapInArrow(_confirm(size, percent), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -191,9 +262,13 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     near = pairs.join(classes.withColumnsRenamed({"class": "a", "size": "size_a", "signature": "signature_a"}).drop("example"), "a")
     near = near.join(classes.withColumnsRenamed({"class": "b", "size": "size_b", "signature": "signature_b"}).drop("example"), "b")
     near = near.where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).where(_within_distance("signature_a", "signature_b")).select("a", "b")
-    near = near.join(texts.withColumnRenamed("class", "a"), "a").join(texts.withColumnsRenamed({"class": "b", "text": "other_text"}), "b")
-    links = checkpointed(near.mapInArrow(_confirm(shingle, percent), "a long, b long"))
-    links = links.union(_links_between_groups(entries, components(links), texts, shingle, percent))
+    near = checkpointed(near)
+    links = checkpointed(_confirmed(near, texts, shingle, percent))
+    clusters = near.select(F.col("a").alias("class"), F.col("b").alias("cluster"))
+    groups = components(links).select(F.col("node").alias("class"), F.col("component").alias("group"))
+    found = classes.select("class", "size", "signature").join(entries.select("class").distinct(), "class", "left_semi").join(clusters, "class", "left").join(groups, "class", "left")
+    found = checkpointed(found.select("class", "size", "signature", F.coalesce("cluster", "class").alias("cluster"), F.coalesce("group", "class").alias("group")))
+    links = links.union(_links_within_clusters(found, texts, shingle, percent)).union(_links_across_clusters(entries, found, texts, shingle, percent))
     group = components(links)
     texts.unpersist()
 

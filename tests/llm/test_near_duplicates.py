@@ -3,8 +3,11 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from rentlake.llm.graph import components
-from rentlake.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
+from rentlake.llm.near_duplicates import VALUES, _close_pairs, near_duplicate_groups, without_near_duplicates
 
 
 def shingles(text, size):
@@ -49,6 +52,28 @@ def test_copies_at_all_distances(spark):
     check(spark, rows)
 
 
+def test_copies_among_texts_with_a_common_passage(spark):
+    """Links are found among hundreds of short texts that share a passage but are no copies."""
+    rnd = random.Random(5)
+    passage = [f"p{i}" for i in range(30)]
+    rows = []
+    for i in range(330):
+        own = [f"w{rnd.randrange(10**6)}" for _ in range(rnd.randrange(12, 30))]
+        rows += [(3 * i + j, " ".join(passage + own + [f"end{j}"] * j)) for j in range(1 + (i % 4 == 0))]
+    check(spark, rows)
+
+
+def test_close_pairs_of_parts_cut_by_batches():
+    rnd = np.random.default_rng(2)
+    values = rnd.integers(0, 2**16, (6, VALUES)).astype(np.uint16)[rnd.integers(0, 6, 60)]
+    part, name = np.sort(rnd.integers(0, 4, 60)), np.arange(60)
+    rows = pa.RecordBatch.from_pydict({"part": part, "size": np.full(60, 9), "class": name, "cluster": name, "group": name // 2, "signature": [v.tobytes() for v in values]})
+    expected = {(a, b) for b in range(60) for a in range(b) if part[a] == part[b] and a // 2 != b // 2 and (values[a] == values[b]).all()}
+    for size in (1, 7, 60):
+        found = _close_pairs(80)(iter([rows.slice(i, size) for i in range(0, 60, size)]))
+        assert sorted((a, b) for batch in found for a, b in zip(*batch.to_pydict().values())) == sorted(expected)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "one"), (5, "ONE"), (6, "one two three"), (7, "One two three"), (7, "other words stand here now"), (8, "other words stand here now"), (None, "one"), (None, "alone here"), (None, None), (9, "É a b c d"), (10, "é a b c d"), (4, "one")]
     check(spark, rows)
