@@ -1,11 +1,14 @@
 """Near-duplicate documents: a multi-index Hamming join of MinHash signatures.
 
-A document's set holds its distinct word shingles. Its signature is one 16-bit MinHash
-value for each of 48 hash functions; two sets differ in about (1 - similarity) * 48 of
-them. The signature is split into 12 chunks of 4, and every document is filed under each
+A document's set holds its distinct word shingles. Its signature begins with one 16-bit
+MinHash value for each of 48 hash functions; two sets differ in about (1 - similarity) * 48
+of them. These are split into 12 chunks of 4, and every document is filed under each
 chunk with each one value left out. Two documents share an entry if some chunk differs in
 at most one value; at a similarity of 0.8, about one pair in a billion does not.
 
+The rest of the signature holds the least shingle in each of 64 ranges of hashes. It makes
+the estimate of a pair's similarity sharper before whole texts are compared.
+
 Equal sets are one class from the start. Each class is compared with one leader, the most
 central class that it shares an entry with, and belongs to its cluster if their signatures
 are close; confirmed links join groups. What is left are pairs of classes in different
@@ -31,9 +34,13 @@ from rentlake.llm.storage import checkpointed
 from rentlake.llm.words import Words, chunks, mix, shingle_hashes, span_hashes, split_words
 
 CHUNKS, CHUNK = 12, 4
-VALUES = CHUNKS * CHUNK
-#: Signatures that differ in more values are not close; at a similarity of 0.8, one pair in 10^11 is beyond it.
+FILED = CHUNKS * CHUNK
+RANGES = 64
+VALUES = FILED + RANGES
+#: A class whose signature differs from its leader's in more of the filed values is not in its cluster.
 MAX_DISTANCE = 30
+#: Standard deviations by which signatures may differ more than expected at the least similarity; about one pair in 10^7 does.
+DEVIATIONS = 6
 #: Classes of one side of a block, and their shingles, at most on average.
 BLOCK, BLOCK_SHINGLES = 1000, 1_000_000
 #: Classes of an entry that are compared with each other at once.
@@ -72,9 +79,12 @@ def _sign(size: int):
                 full = np.flatnonzero(count)
                 values = np.zeros((part.num_rows, VALUES), np.uint16)
                 if len(full):
-                    for i in range(VALUES):
+                    for i in range(FILED):
                         least = np.minimum.reduceat((sets ^ _FACTORS[0, i]) * _FACTORS[1, i], first[:-1][full])
                         values[full, i] = mix(least) & np.uint64(0xFFFF)
+                    place = np.repeat(np.arange(len(count)), count) * RANGES + (sets >> np.uint64(58)).astype(np.int64)
+                    least = np.flatnonzero(np.diff(place, prepend=-1))
+                    values[place[least] // RANGES, FILED + place[least] % RANGES] = sets[least] & np.uint64(0xFFFF) | np.uint64(1)  # 0 tells an empty range
                 name = span_hashes(sets, first[:-1], first[1:]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc"), part.column("version"), pa.array(count, pa.int64()), pa.array(name, mask=count == 0),
@@ -85,22 +95,22 @@ def _sign(size: int):
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """File each class under every chunk of its signature with one value left out."""
+    """File each class under every chunk of its signature with one value left out, whose number is in the entry's last 6 bits."""
     for batch in batches:
         values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, VALUES).astype(np.uint64)
         keys = []
-        for i in range(VALUES):
+        for i in range(FILED):
             key = np.full(len(values), i, np.uint64)
             for j in range(i - i % CHUNK, i - i % CHUNK + CHUNK):
                 if j != i:
                     key = mix(key * np.uint64(65_537) + values[:, j])
-            keys.append(key)
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys or [np.zeros(0, np.uint64)]).view(np.int64)), pa.array(np.tile(batch.column("class").to_numpy(), VALUES))], ["entry", "class"])
+            keys.append(key & ~np.uint64(63) | np.uint64(i))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys or [np.zeros(0, np.uint64)]).view(np.int64)), pa.array(np.tile(batch.column("class").to_numpy(), FILED))], ["entry", "class"])
 
 
 @F.arrow_udf(BooleanType())
 def _within_distance(a: pa.Array, b: pa.Array) -> pa.Array:
-    x, y = (np.frombuffer(b"".join(s.to_pylist()), np.uint16).reshape(-1, VALUES) for s in (a, b))
+    x, y = (np.frombuffer(b"".join(s.to_pylist()), np.uint16).reshape(-1, VALUES)[:, :FILED] for s in (a, b))
     return pa.array((x != y).sum(axis=1) <= MAX_DISTANCE)
 
 
@@ -118,16 +128,34 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def _close_pairs(percent: int):
+def _may_link(x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
+    """Whether signatures, or their filed values alone, differ no more than those of similar enough sets."""
+    filled = FILED + ((x[:, FILED:] | y[:, FILED:]) != 0).sum(axis=1)
+    share = 1 - percent / 100
+    return (x != y).sum(axis=1) <= filled * share + DEVIATIONS * np.sqrt(filled * share * (1 - share))
+
+
+def _first_shared(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The number of the first entry that the signatures of each pair share."""
+    differ = (x != y)[:, :FILED].reshape(-1, CHUNKS, CHUNK)
+    chunk = (differ.sum(axis=2) <= 1).argmax(axis=1)
+    return chunk * CHUNK + differ[np.arange(len(chunk)), chunk].argmax(axis=1)
+
+
+def _close_pairs(percent: int, once: bool = False):
     """Pairs of classes in one part, of different clusters and groups, whose sizes and signatures are close.
 
     Rows come sorted by part and size. Each is compared with the next one, the one after that
-    and so on, all rows at once, until the sizes differ too much.
+    and so on, all rows at once, until the sizes differ too much. With ``once``, a pair is
+    given in one of its parts only: rows then also have the number of their ``entry``, and
+    their ``block`` where a part is to compare two blocks with each other.
     """
 
     def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         part, size, name, cluster, group = (rows.column(c).to_numpy() for c in ("part", "size", "class", "cluster", "group"))
+        entry, block = (rows.column(c).to_numpy() for c in ("entry", "block")) if once else (None, None)
         values = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint16).reshape(-1, VALUES)
+        filed = np.ascontiguousarray(values[:, :FILED])
         stop = np.searchsorted(part, part, "right")
         a, step = np.arange(len(part)), 0
         while len(a):
@@ -135,9 +163,15 @@ def _close_pairs(percent: int):
             a = a[a + step < stop[a]]
             a = a[100 * size[a] >= percent * size[a + step]]
             b = a + step
-            apart = (cluster[a] != cluster[b]) & (group[a] != group[b])
-            x, y = a[apart], b[apart]
-            close = (values[x] != values[y]).sum(axis=1) <= MAX_DISTANCE
+            asked = (cluster[a] != cluster[b]) & (group[a] != group[b])
+            if once:
+                asked &= (block[a] != block[b]) | (block[a] < 0)
+            x, y = a[asked], b[asked]
+            close = _may_link(filed[x], filed[y], percent)
+            x, y = x[close], y[close]
+            close = _may_link(values[x], values[y], percent)
+            if once:
+                close &= _first_shared(values[x], values[y]) == entry[x]
             x, y = name[x[close]], name[y[close]]
             if len(x):
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
@@ -167,9 +201,10 @@ def _links_across_clusters(entries: DataFrame, classes: DataFrame, texts: DataFr
     blocks = F.ceil(F.col("members") / ENTRY_BLOCK).cast("int")
     block = F.pmod(F.xxhash64("class"), blocks).cast("int")
     dealt = entries.select("class", "entry", block.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    parts = dealt.select("class", F.xxhash64("entry", F.least("own", "other"), F.greatest("own", "other")).alias("part"))
+    part = F.xxhash64("entry", F.least("own", "other"), F.greatest("own", "other"))
+    parts = dealt.select("class", part.alias("part"), F.col("entry").bitwiseAND(63).alias("entry"), F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("block"))
     rows = parts.join(classes, "class").repartition("part").sortWithinPartitions("part", "size")
-    close = checkpointed(rows.mapInArrow(_close_pairs(percent), "a long, b long").distinct())
+    close = checkpointed(rows.mapInArrow(_close_pairs(percent, once=True), "a long, b long"))
     return _confirmed(close, texts, size, percent)
 
 
@@ -288,8 +323,10 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80
 
     The one with the smallest id stays, once if its row repeats. Documents without words all stay.
     """
-    first = near_duplicate_groups(docs, shingle, percent, doc_id, text).where("first_of_group").select("doc_id", "text_hash", (F.col("n_shingles") == 0).alias("empty")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("version"))
-    rows = rows.join(first, rows["id"].eqNullSafe(first["doc_id"]) & (rows["version"] == first["text_hash"]))
-    one = rows.where("not empty").dropDuplicates(["id", "version"]).select("row.*")
-    return one.union(rows.where("empty").select("row.*"))
+    first = near_duplicate_groups(docs, shingle, percent, doc_id, text).where("first_of_group")
+    first = first.select(F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("nameless"), F.col("text_hash").alias("version"), (F.col("n_shingles") == 0).alias("empty")).distinct()
+    number = F.col(doc_id).cast("long")
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(number, F.lit(0)).alias("id"), number.isNull().alias("nameless"), F.xxhash64(text).alias("version"), F.monotonically_increasing_id().alias("place"))
+    # The join leaves repeated rows in one place, so that telling them apart moves no text again.
+    rows = rows.join(first, ["id", "nameless", "version"]).withColumn("place", F.when(F.col("empty"), F.col("place")))
+    return rows.dropDuplicates(["id", "nameless", "version", "place"]).select("row.*")

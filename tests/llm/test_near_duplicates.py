@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from rentlake.llm.graph import components
-from rentlake.llm.near_duplicates import VALUES, _close_pairs, near_duplicate_groups, without_near_duplicates
+from rentlake.llm.near_duplicates import FILED, VALUES, _close_pairs, _entries, _sign, near_duplicate_groups, without_near_duplicates
 
 
 def shingles(text, size):
@@ -74,6 +74,29 @@ def test_close_pairs_of_parts_cut_by_batches():
         assert sorted((a, b) for batch in found for a, b in zip(*batch.to_pydict().values())) == sorted(expected)
 
 
+def test_only_texts_that_may_link_are_paired_and_once():
+    """Versions of one text with about half in common are told from copies before their texts are read."""
+    rnd = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    texts = [edited(rnd, base, 14) for _ in range(150)]
+    texts += [f"{text} end" for text in texts[:20]]
+    docs = pa.RecordBatch.from_pydict({"doc": range(len(texts)), "version": range(len(texts)), "text": texts})
+    signature = next(_sign(4)(iter([docs]))).column("signature")
+    name = np.arange(len(texts))
+    entries = next(_entries(iter([pa.RecordBatch.from_pydict({"class": name, "signature": signature})])))
+    entry, of = (c.to_numpy() for c in entries.columns)
+    order = np.argsort(entry, kind="stable")
+    entry, of = entry[order], of[order]
+    same = np.full(len(of), 9)
+    rows = pa.RecordBatch.from_pydict({"part": entry, "size": same, "class": of, "cluster": of, "group": of, "signature": signature.take(pa.array(of)), "entry": entry & 63, "block": np.full(len(of), -1)})
+    assert set(rows.column("entry").to_pylist()) == set(range(FILED))
+    found = [pair for batch in _close_pairs(80, once=True)(iter([rows])) for pair in zip(*batch.to_pydict().values())]
+    sets = [shingles(t, 4) for t in texts]
+    linked = {(a, b) for b in name for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert len(found) == len(set(found)) and linked <= set(found) and len(linked) >= 20
+    assert len(found) < len(texts) * 5
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "one"), (5, "ONE"), (6, "one two three"), (7, "One two three"), (7, "other words stand here now"), (8, "other words stand here now"), (None, "one"), (None, "alone here"), (None, None), (9, "É a b c d"), (10, "é a b c d"), (4, "one")]
     check(spark, rows)
