@@ -9,6 +9,7 @@ Words are runs of letters and marks, of any length.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ CACHED_WORDS = 500_000
 PART_BYTES = 1_000_000
 
 
+@lru_cache(maxsize=1)
 def _vocabulary(ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of all beginnings of the pieces that words can hold, and which are pieces; every single byte is one."""
     whole = {p.strip() for p in pieces(ranks)}
@@ -52,17 +54,19 @@ def _letters(texts: pa.Array) -> pa.Array:
 def _pieces_in(words: Words, starts: np.ndarray, stops: np.ndarray, vocabulary: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
     """All pieces in some words: the word, the place in it, the length and the piece's number."""
     names, whole = vocabulary
-    spans = Spans(BYTE_CODE[words.raw])
     # Most substrings begin no piece: a small table of leading hash bits tells before the search.
     maybe = np.zeros(1 << 22, bool)
     maybe[names >> np.uint64(42)] = True
     size = stops - starts
     word = np.repeat(np.arange(len(size)), size)
-    place = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)
+    base = np.cumsum(size) - size
+    place = np.arange(len(word)) - base[word]
+    # Only the bytes of these words are hashed, not the whole text around them.
+    spans = Spans(BYTE_CODE[words.raw[starts[word] + place]])
     found, length = [], 0
     while len(word):
         length += 1
-        at = starts[word] + place
+        at = base[word] + place
         name = spans.hashes(at, at + length)
         likely = np.flatnonzero(maybe[name >> np.uint64(42)])
         piece = np.minimum(np.searchsorted(names, name[likely]), len(names) - 1)
